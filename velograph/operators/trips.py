@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velograph.functions.instants import duration_seconds, to_instant
@@ -62,13 +62,16 @@ def latest_deliveries(rides: DataFrame, columns: Iterable[str] | None = None) ->
     """One row per ``ride_id``: the delivery with the greatest ``received_at``.
 
     Only ``columns`` (plus the key) are carried through the shuffle on
-    ``ride_id``. Rows equal in ``(ride_id, received_at)`` are copies, so taking
-    the maximum of a struct led by ``received_at`` is exact and deterministic.
+    ``ride_id``. Rows equal in ``(ride_id, received_at)`` are copies, so any one
+    of them is the answer. Planned as a ranked window with a per-group limit,
+    which Spark applies partially before the shuffle as well as after it.
     """
     cols = list(dict.fromkeys(c for c in (columns or RIDE_COLUMNS) if c != "ride_id"))
-    order = ["received_at"] + [c for c in cols if c != "received_at"]
-    latest = rides.groupBy("ride_id").agg(F.max(F.struct(*order)).alias("_v"))
-    return latest.select("ride_id", *[F.col(f"_v.{c}").alias(c) for c in cols])
+    if "received_at" not in cols:
+        cols.append("received_at")
+    w = Window.partitionBy("ride_id").orderBy(F.col("received_at").desc())
+    ranked = rides.select("ride_id", *cols).withColumn("_rn", F.row_number().over(w))
+    return ranked.where(F.col("_rn") == 1).drop("_rn")
 
 
 def current_trips(rides: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:

@@ -43,6 +43,12 @@ def busiest_origin(edges: DataFrame) -> str | None:
     return None if row is None else row[0]
 
 
+def busiest_origin_frame(edges: DataFrame) -> DataFrame:
+    """The default anchor as a one-row frame (column ``id``), for use in joins without a driver round-trip."""
+    counts = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.orderBy(F.col("n").desc(), F.col("id").asc()).limit(1).select("id")
+
+
 # DuckDB statement of the trip rules: latest delivery per ride, validity, edges,
 # observations and earliest-observation vertex attributes. Queries append a final SELECT.
 TRIPS_CTE_SQL = """
@@ -75,6 +81,10 @@ WITH latest AS (
 )"""
 
 
+# The same rules opening a recursive WITH, for iterative reference queries.
+TRIPS_RECURSIVE_CTE_SQL = TRIPS_CTE_SQL.replace("WITH latest", "WITH RECURSIVE latest", 1)
+
+
 def haversine_sql(lat1: str, lng1: str, lat2: str, lng2: str) -> str:
     """The haversine expression in DuckDB, in the same operation order as the Spark column."""
     a = (

@@ -74,27 +74,60 @@ class LoopFrames:
         self.every = max(1, every)
         self._held: dict[str, DataFrame] = {}
         self._rounds: dict[str, int] = {}
+        self.last_count = 0
 
-    def keep(self, name: str, df: DataFrame, force_checkpoint: bool = False) -> DataFrame:
+    def keep(self, name: str, df: DataFrame, force_checkpoint: bool = False, count: bool = True) -> DataFrame:
+        """Materialise ``df`` and release the previous frame of the same name.
+
+        The frame is persisted and counted (one job; ``last_count`` holds the
+        count, and any ``observe`` metrics on ``df`` fire). Every ``every``
+        calls, or when forced, it is also written as a reliable checkpoint,
+        which reads the cached blocks and cuts the plan.
+        """
         n = self._rounds.get(name, 0) + 1
         self._rounds[name] = n
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self.last_count = cached.count() if count or not (force_checkpoint or n % self.every == 0) else 0
         if force_checkpoint or n % self.every == 0:
-            cached = df.persist(StorageLevel.MEMORY_AND_DISK)
             kept = cached.checkpoint(eager=True)
             cached.unpersist()
         else:
-            kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+            kept = cached
         old = self._held.get(name)
         self._held[name] = kept
         if old is not None:
             old.unpersist()
         return kept
 
+    def drop(self, name: str) -> None:
+        held = self._held.pop(name, None)
+        if held is not None:
+            held.unpersist()
+
     def release(self) -> None:
         for df in self._held.values():
             df.unpersist()
         self._held.clear()
 
 
+def broadcast_row_limit(spark: SparkSession, row_bytes: int = 64) -> int:
+    """How many rows of about ``row_bytes`` fit under the session's broadcast threshold."""
+    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760") or "10485760"
+    try:
+        limit = int(raw)
+    except ValueError:
+        limit = _parse_bytes(raw)
+    return max(0, limit // max(1, row_bytes))
+
+
+def _parse_bytes(text: str) -> int:
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    t = text.strip().lower()
+    for u in sorted(units, key=len, reverse=True):
+        if t.endswith(u):
+            return int(float(t[: -len(u)]) * units[u])
+    return int(float(t))
+
+
 def env_flag(name: str) -> bool:
     return os.environ.get(name, "").lower() in {"1", "true", "yes"}
