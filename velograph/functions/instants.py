@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 FRACTION_PATTERN = r"\.([0-9]+)$"
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+_EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
 def _col(c) -> Column:
@@ -30,7 +30,7 @@ def parse_instant(text) -> Column:
 
 def epoch_millis(ts) -> Column:
     """Milliseconds from 1970-01-01 00:00:00 to a zone-free instant."""
-    return F.timestamp_diff("MILLISECOND", _EPOCH, _col(ts))
+    return F.timestamp_diff("MILLISECOND", F.lit(_EPOCH_TEXT).cast("timestamp_ntz"), _col(ts))
 
 
 def parse_instant_millis(text) -> Column:

@@ -150,10 +150,11 @@ def label_propagation(ids: DataFrame, edges: DataFrame, rounds: int = 5) -> Data
     """Community labels by synchronous label propagation: (id, community).
 
     Every vertex starts with its own id and, each round, takes the label most
-    common among its neighbours (follow direction ignored, each neighbour
-    once), ties to the smallest label; a vertex without neighbours keeps its
-    label. Label counts per (vertex, label) are combined map-side, so a
-    vertex with a very large neighbourhood is never gathered in one place.
+    common among its neighbours and itself (follow direction ignored, each
+    neighbour once), ties to the smallest label. Counting the vertex's own
+    label damps the two-cycle oscillation of purely synchronous updates.
+    Label counts per (vertex, label) are combined map-side, so a vertex with
+    a very large neighbourhood is never gathered in one place.
     """
     spark = ids.sparkSession
     loop = LoopFrames(spark, every=5)
@@ -164,16 +165,9 @@ def label_propagation(ids: DataFrame, edges: DataFrame, rounds: int = 5) -> Data
     state = loop.keep("labels", v.select("id", F.col("id").alias("label")), force_checkpoint=True)
     for _ in range(rounds):
         step = state.join(ext, state["id"] == ext["src"]).select(F.col("dst").alias("id"), "label", "self")
-        votes = step.groupBy("id", "label").agg(
-            F.count(F.when(~F.col("self"), F.lit(1))).alias("votes"), F.max(F.col("self").cast("int")).alias("own")
-        )
-        best = votes.groupBy("id").agg(
-            F.max(F.struct(F.col("votes"), (-F.col("label")).alias("neg"))).alias("top"),
-            F.max(F.when(F.col("own") == 1, F.col("label"))).alias("old"),
-        )
-        nxt = best.select(
-            "id", F.when(F.col("top.votes") > 0, -F.col("top.neg")).otherwise(F.col("old")).alias("label")
-        )
+        votes = step.groupBy("id", "label").agg(F.count(F.lit(1)).alias("votes"))
+        best = votes.groupBy("id").agg(F.max(F.struct(F.col("votes"), (-F.col("label")).alias("neg"))).alias("top"))
+        nxt = best.select("id", (-F.col("top.neg")).alias("label"))
         state = loop.keep("labels", nxt)
     loop.drop("pairs")
     return state.select("id", F.col("label").alias("community"))

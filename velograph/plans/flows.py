@@ -10,7 +10,8 @@ from velograph.functions.instants import duration_seconds
 from velograph.operators import trips as T
 from velograph.plans.common import TRIPS_CTE_SQL, load_trips
 
-_DUR = duration_seconds("started_at", "ended_at")
+def _dur():
+    return duration_seconds("started_at", "ended_at")
 
 
 def _edges(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
@@ -21,7 +22,7 @@ def station_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ordered station pair with a trip: trips, member and casual trips, least and mean ride time."""
     trips = load_trips(spark, data_dir, T.EDGE_COLUMNS + ["member_casual"])
     edges = trips.where(T.is_station("start_station_id") & T.is_station("end_station_id")).select(
-        F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst"), "member_casual", _DUR.alias("d")
+        F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst"), "member_casual", _dur().alias("d")
     )
     return edges.groupBy("src", "dst").agg(
         F.count(F.lit(1)).alias("trips"),
@@ -79,7 +80,7 @@ def station_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 def ride_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, bike type and rider class: trips, positive trips, mean positive and maximum ride time."""
     trips = load_trips(spark, data_dir, ["started_at", "ended_at", "rideable_type", "member_casual"])
-    d = trips.select(F.to_date("started_at").alias("day"), "rideable_type", "member_casual", _DUR.alias("d"))
+    d = trips.select(F.to_date("started_at").alias("day"), "rideable_type", "member_casual", _dur().alias("d"))
     return d.groupBy("day", "rideable_type", "member_casual").agg(
         F.count(F.lit(1)).alias("trips"),
         F.count(F.when(F.col("d") > 0, F.lit(1))).alias("positive_trips"),
@@ -110,7 +111,7 @@ def ride_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     station's own ride times with rank error at most n / accuracy.
     """
     edges = _edges(spark, data_dir)
-    d = edges.select(F.col("src").alias("id"), _DUR.alias("d")).where(F.col("d") > 0)
+    d = edges.select(F.col("src").alias("id"), _dur().alias("d")).where(F.col("d") > 0)
     q = d.groupBy("id").agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("d", [0.5, 0.9], accuracy).alias("_q")
     )
