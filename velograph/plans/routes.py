@@ -291,3 +291,35 @@ K_HOP_REACHABLE_STATIONS_SQL = (
 )
 SELECT id, CAST(min(hops) AS INTEGER) AS hops FROM r GROUP BY id"""
 )
+
+
+# Label given to path ids that are not vertices of the graph.
+UNKNOWN_STATION = "Unknown Station"
+
+
+def reachable_vertices(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    """Stations reached from the source along directed trips, the source itself left out: id, distance_km."""
+    state, _ = _relaxed(spark, data_dir, source)
+    return state.where(F.col("id") != F.col("source")).select("id", F.col("dist").alias("distance_km"))
+
+
+def label_paths_job(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    """Every least-distance route from the source with each station id resolved to its name
+    (ids without a vertex read 'Unknown Station'): id, path, path_names."""
+    state, vertices = _relaxed(spark, data_dir, source, with_hops=True, with_path=True)
+    return label_paths(state.select("id", "path"), vertices, UNKNOWN_STATION).select("id", "path", "path_names")
+
+
+# Reference SQL (DuckDB): reachable stations other than the default source.
+REACHABLE_VERTICES_SQL = _WEIGHTS_SQL + "\nSELECT id, dist AS distance_km FROM best WHERE id <> (SELECT id FROM anchor)"
+
+# Reference SQL (DuckDB): routes with station names.
+LABEL_PATHS_SQL = (
+    _WEIGHTS_SQL
+    + """, names AS (
+  SELECT b.id, list(coalesce(v.name, 'Unknown Station') ORDER BY u.pos) AS path_names
+  FROM best b, unnest(b.path) WITH ORDINALITY AS u(vid, pos) LEFT JOIN vertices v ON v.id = u.vid
+  GROUP BY b.id
+)
+SELECT b.id, b.path, n.path_names FROM best b JOIN names n ON n.id = b.id"""
+)

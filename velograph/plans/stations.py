@@ -291,3 +291,48 @@ WITH ids AS (
   FROM ids
 )
 SELECT id, numeric_id, count(*) OVER (PARTITION BY numeric_id) > 1 AS collides FROM h"""
+
+
+def graph_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station graph's vertex table as handed to callers: id, name, lat, lng, in_degree, out_degree.
+
+    Degrees count every edge (parallel edges and self-loops included); the
+    matching edge table is ``trip_edges`` restricted to non-empty ids.
+    """
+    trips = load_trips(spark, data_dir)
+    edges = T.graph_edges(trips)
+    degrees = T.trip_degrees(edges)
+    vertices = T.station_vertices(trips).select("id", "name", "lat", "lng")
+    return vertices.join(degrees, "id").select(
+        "id", "name", "lat", "lng", F.col("in_count").alias("in_degree"), F.col("out_count").alias("out_degree")
+    )
+
+
+def label_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-station arrivals and departures over all trips, with ids resolved to station names."""
+    trips = load_trips(spark, data_dir)
+    degrees = T.trip_degrees(T.graph_edges(trips))
+    return degrees.join(T.station_vertices(trips).select("id", "name"), "id", "left").select(
+        "id", "name", "in_count", "out_count"
+    )
+
+
+# Reference SQL (DuckDB): vertex table with degrees.
+GRAPH_TABLES_SQL = (
+    TRIPS_CTE_SQL
+    + """, d AS (
+  SELECT id, CAST(sum(i) AS BIGINT) AS in_degree, CAST(sum(o) AS BIGINT) AS out_degree FROM (
+    SELECT dst AS id, 1 AS i, 0 AS o FROM edges UNION ALL SELECT src, 0, 1 FROM edges) GROUP BY id
+)
+SELECT v.id, v.name, v.lat, v.lng, d.in_degree, d.out_degree FROM vertices v JOIN d ON d.id = v.id"""
+)
+
+# Reference SQL (DuckDB): degrees with station names.
+LABEL_VERTICES_SQL = (
+    TRIPS_CTE_SQL
+    + """, d AS (
+  SELECT id, CAST(sum(i) AS BIGINT) AS in_count, CAST(sum(o) AS BIGINT) AS out_count FROM (
+    SELECT dst AS id, 1 AS i, 0 AS o FROM edges UNION ALL SELECT src, 0, 1 FROM edges) GROUP BY id
+)
+SELECT d.id, v.name, d.in_count, d.out_count FROM d LEFT JOIN vertices v ON v.id = d.id"""
+)
