@@ -71,6 +71,9 @@ class TripLogLoader:
             trips = judged.where(F.col("reason").isNull()).select(
                 *TL.TRIP_SCHEMA.fieldNames(), "load_id", F.to_date("started_at").alias("start_date")
             )
+            # Rebalancing by date keeps few files per date partition; adaptive
+            # execution splits a date that holds unusually many trips.
+            trips = trips.hint("rebalance", "start_date")
             trips.write.mode("append").partitionBy("load_id", "start_date").parquet(self.trips_path)
             rejects = judged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason", "load_id")
             rejects.write.mode("append").partitionBy("load_id").parquet(self.quarantine_path)
