@@ -26,13 +26,13 @@ def _station_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_pagerank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
     """PageRank of stations over trip flows; an ordered pair's weight is its number of trips."""
     edges = _station_edges(spark, data_dir)
-    return pagerank(G.endpoint_ids(edges), edges.select("src", "dst", F.lit(1.0).alias("weight")), damping=damping)
+    return pagerank(None, edges.select("src", "dst", F.lit(1.0).alias("weight")), damping=damping)
 
 
 def rider_pagerank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
     """PageRank of follower-graph users over distinct follows (self-follows ignored)."""
     rel = FL.follow_relation(load_follow_edges(spark, data_dir))
-    return pagerank(G.endpoint_ids(rel), rel.select("src", "dst", F.lit(1.0).alias("weight")), damping=damping)
+    return pagerank(None, rel.select("src", "dst", F.lit(1.0).alias("weight")), damping=damping)
 
 
 def station_components(spark: SparkSession, data_dir: str) -> DataFrame:
