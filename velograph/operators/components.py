@@ -8,9 +8,7 @@ aggregation next to its neighbours' labels.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velograph.session import LoopFrames, broadcast_row_limit
@@ -47,10 +45,8 @@ def min_label_propagation(
         agg = step.groupBy("id").agg(F.min("new").alias("new"), F.min("old").alias("old"))
         wins = F.col("new").isNotNull() & (F.col("new") < F.col("old"))
         nxt = agg.select("id", F.when(wins, F.col("new")).otherwise(F.col("old")).alias("label"), wins.alias("fresh"))
-        obs = Observation(f"labels_{uuid.uuid4().hex[:8]}_{r}")
-        nxt = nxt.observe(obs, F.count(F.when(F.col("fresh"), F.lit(1))).alias("n"))
-        state = loop.keep("lp_state", nxt)
-        if obs.get["n"] == 0:
+        state = loop.keep("lp_state", nxt, metric=F.count(F.when(F.col("fresh"), F.lit(1))))
+        if loop.last_metric == 0:
             break
     loop.drop("lp_pairs")
     return state.select("id", "label")
@@ -137,10 +133,8 @@ def _reach_within(ids: DataFrame, pairs: DataFrame, roots: DataFrame, loop: Loop
             F.min("component").alias("component"), F.max(F.col("self").cast("int")).alias("had")
         )
         nxt = agg.select("id", "component", (F.col("had") == 0).alias("fresh"))
-        obs = Observation(f"reach_{uuid.uuid4().hex[:8]}")
-        nxt = nxt.observe(obs, F.count(F.when(F.col("fresh"), F.lit(1))).alias("n"))
-        state = loop.keep("reach", nxt)
-        if obs.get["n"] == 0:
+        state = loop.keep("reach", nxt, metric=F.count(F.when(F.col("fresh"), F.lit(1))))
+        if loop.last_metric == 0:
             break
     loop.drop("reach_pairs")
     return state.select("id", "component")

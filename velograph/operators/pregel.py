@@ -13,10 +13,9 @@ of the longest walk of at most ``rounds`` edges ending at each vertex.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velograph.session import LoopFrames, broadcast_row_limit
@@ -89,10 +88,8 @@ def vertex_program(
             *[F.when(got, new_cols[f]).otherwise(F.col(f)).alias(f) for f in fields],
             got.alias("_active"),
         )
-        obs = Observation(f"pregel_{uuid.uuid4().hex[:8]}_{rounds}")
-        nxt = nxt.observe(obs, F.count(F.when(F.col("_active"), F.lit(1))).alias("n"))
-        state = loop.keep("state", nxt, force_checkpoint=True)
-        if obs.get["n"] == 0:
+        state = loop.keep("state", nxt, force_checkpoint=True, metric=F.count(F.when(F.col("_active"), F.lit(1))))
+        if loop.last_metric == 0:
             break
     loop.drop("edges")
     return state.select("id", *fields)
@@ -121,10 +118,8 @@ def capped_walk_depth(vertex_ids: DataFrame, edges: DataFrame, rounds: int) -> D
             F.when(F.col("self"), F.col("depth")).alias("old"),
         )
         nxt = step.groupBy("id").agg(F.max("cand").alias("depth"), F.max("old").alias("old"))
-        obs = Observation(f"walk_{uuid.uuid4().hex[:8]}_{r}")
-        nxt = nxt.observe(obs, F.count(F.when(F.col("depth") > F.col("old"), F.lit(1))).alias("grew")).drop("old")
-        state = loop.keep("state", nxt)
-        if obs.get["grew"] == 0:
+        state = loop.keep("state", nxt, metric=F.count(F.when(F.col("depth") > F.col("old"), F.lit(1))))
+        if loop.last_metric == 0:
             break
     loop.drop("pairs")
     return state.select("id", F.col("depth").cast("int").alias("depth"))

@@ -28,21 +28,6 @@ def load_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return T.graph_edges(trips), T.station_vertices(trips)
 
 
-def busiest_origin(edges: DataFrame) -> str | None:
-    """The station with most departures (ties: smallest id): the default anchor of anchored jobs.
-
-    Only this one id reaches the driver.
-    """
-    row = (
-        edges.groupBy("src")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.col("n").desc(), F.col("src").asc())
-        .select("src")
-        .first()
-    )
-    return None if row is None else row[0]
-
-
 def busiest_origin_frame(edges: DataFrame) -> DataFrame:
     """The default anchor as a one-row frame (column ``id``), for use in joins without a driver round-trip."""
     counts = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("n"))

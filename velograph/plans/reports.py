@@ -10,7 +10,7 @@ from velograph.operators import neighbors as N
 from velograph.operators import paths as P
 from velograph.operators import trips as T
 from velograph.operators.graph import endpoint_ids
-from velograph.plans.common import DEFAULT_HI, DEFAULT_LO, busiest_origin
+from velograph.plans.common import DEFAULT_HI, DEFAULT_LO, busiest_origin_frame
 from velograph.plans.routes import distance_text
 from velograph.sources import trip_lines as TL
 from velograph.sources.tables import ride_lines
@@ -41,31 +41,30 @@ def trip_reports_run(
         edges = T.graph_edges(trips)
         vertices = T.station_vertices(trips).join(endpoint_ids(edges), "id", "left_semi").select("id", "name", "lat", "lng")
         vertices = vertices.persist(StorageLevel.MEMORY_AND_DISK)
-        a = anchor if anchor is not None else busiest_origin(edges)
+        a = anchor if anchor is not None else busiest_origin_frame(edges)
         degrees = T.trip_degrees(T.within_window(edges, lo, hi))
         names = vertices.select("id", "name")
         parts = []
         for report, metric in (("busiest_out", "out_count"), ("busiest_in", "in_count")):
             top = T.top_k(degrees, metric, k).join(names, "id", "left")
             parts.append(top.select(F.lit(report).alias("report"), "rank", "id", "name", F.col(metric).cast("double").alias("value"), F.lit(None).cast("string").alias("detail")))
-        if a is not None:
-            by_km = N.nearest(N.neighbor_distances(edges, vertices, a), "distance_km")
-            parts.append(by_km.select(F.lit("nearest_distance").alias("report"), F.lit(1).alias("rank"), "id", "name", F.col("distance_km").alias("value"), F.lit(None).cast("string").alias("detail")))
-            by_s = N.nearest(N.neighbor_durations(edges, vertices, a), "duration_s")
-            parts.append(by_s.select(F.lit("nearest_duration").alias("report"), F.lit(1).alias("rank"), "id", "name", F.col("duration_s").alias("value"), F.lit(None).cast("string").alias("detail")))
-            state = P.relax(P.distance_pairs(edges, vertices), P.single_source_seed(vertices, a), with_hops=True, with_path=True)
-            reach = state.where(F.col("id") != F.col("source")).orderBy("dist", "id").limit(k)
-            ranked = reach.withColumn("rank", F.row_number().over(Window.orderBy("dist", "id")).cast("int")).join(names, "id", "left")
-            parts.append(
-                ranked.select(
-                    F.lit("network_distance").alias("report"),
-                    "rank",
-                    "id",
-                    "name",
-                    F.col("dist").alias("value"),
-                    F.concat_ws(" ", F.array_join("path", " -> "), distance_text(F.col("dist"))).alias("detail"),
-                )
+        by_km = N.nearest(N.neighbor_distances(edges, vertices, a), "distance_km")
+        parts.append(by_km.select(F.lit("nearest_distance").alias("report"), F.lit(1).alias("rank"), "id", "name", F.col("distance_km").alias("value"), F.lit(None).cast("string").alias("detail")))
+        by_s = N.nearest(N.neighbor_durations(edges, vertices, a), "duration_s")
+        parts.append(by_s.select(F.lit("nearest_duration").alias("report"), F.lit(1).alias("rank"), "id", "name", F.col("duration_s").alias("value"), F.lit(None).cast("string").alias("detail")))
+        state = P.relax(P.distance_pairs(edges, vertices), P.single_source_seed(vertices, a), with_hops=True, with_path=True)
+        reach = state.where(F.col("id") != F.col("source")).orderBy("dist", "id").limit(k)
+        ranked = reach.withColumn("rank", F.row_number().over(Window.orderBy("dist", "id")).cast("int")).join(names, "id", "left")
+        parts.append(
+            ranked.select(
+                F.lit("network_distance").alias("report"),
+                "rank",
+                "id",
+                "name",
+                F.col("dist").alias("value"),
+                F.concat_ws(" ", F.array_join("path", " -> "), distance_text(F.col("dist"))).alias("detail"),
             )
+        )
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

@@ -15,7 +15,7 @@ from velograph.plans.common import (
     DEFAULT_HI,
     DEFAULT_LO,
     TRIPS_CTE_SQL,
-    busiest_origin,
+    busiest_origin_frame,
     haversine_sql,
     load_graph,
     load_trips,
@@ -97,8 +97,9 @@ def subgraph_time_window(spark: SparkSession, data_dir: str, lo=DEFAULT_LO, hi=D
     return T.within_window(edges, lo, hi).select("ride_id", "src", "dst", "started_at", "ended_at")
 
 
-def _anchor(edges: DataFrame, anchor: str | None) -> str | None:
-    return anchor if anchor is not None else busiest_origin(edges)
+def _anchor(edges: DataFrame, anchor: str | None):
+    """The given anchor id, or the busiest origin as a one-row frame (nothing reaches the driver)."""
+    return anchor if anchor is not None else busiest_origin_frame(edges)
 
 
 def anchor_edges(spark: SparkSession, data_dir: str, anchor: str | None = None) -> DataFrame:
@@ -113,7 +114,11 @@ def map_vertices(spark: SparkSession, data_dir: str, anchor: str | None = None)
     edges = T.graph_edges(trips)
     a = _anchor(edges, anchor)
     vertices = T.graph_vertices(trips, edges)
-    at = F.col("id") == F.lit(a)
+    if isinstance(a, DataFrame):
+        vertices = vertices.join(F.broadcast(a.select("id", F.lit(True).alias("_at")).limit(1)), "id", "left")
+        at = F.coalesce(F.col("_at"), F.lit(False))
+    else:
+        at = F.col("id") == F.lit(a)
     return G.map_vertices(
         vertices,
         distance_km=F.when(at, F.lit(0.0)),

@@ -12,7 +12,8 @@ import tempfile
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -83,19 +84,33 @@ class LoopFrames:
         self._held: dict[str, DataFrame] = {}
         self._rounds: dict[str, int] = {}
         self.last_count = 0
-
-    def keep(self, name: str, df: DataFrame, force_checkpoint: bool = False, count: bool = True) -> DataFrame:
+        self.last_metric = None
+
+    def keep(
+        self,
+        name: str,
+        df: DataFrame,
+        force_checkpoint: bool = False,
+        count: bool = True,
+        metric: Column | None = None,
+    ) -> DataFrame:
         """Materialise ``df`` and release the previous frame of the same name.
 
-        The frame is persisted and counted (one job; ``last_count`` holds the
-        count, and any ``observe`` metrics on ``df`` fire). Every ``every``
-        calls, or when forced, it is also written as a reliable checkpoint,
-        which reads the cached blocks and cuts the plan.
+        The frame is persisted and aggregated once over all its partitions,
+        which fills the cache: ``last_count`` holds its row count and
+        ``last_metric`` the value of the optional aggregate ``metric`` (such as
+        the number of entries improved in a round), so a loop learns whether
+        to go on from the same job. Every ``every`` calls, or when forced, the
+        frame is also written as a reliable checkpoint, which reads the cached
+        blocks and cuts the plan.
         """
         n = self._rounds.get(name, 0) + 1
         self._rounds[name] = n
         cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self.last_count = cached.count() if count or not (force_checkpoint or n % self.every == 0) else 0
+        aggs = [F.count(F.lit(1)).alias("n")] + ([metric.alias("m")] if metric is not None else [])
+        row = cached.agg(*aggs).first()
+        self.last_count = row["n"]
+        self.last_metric = row["m"] if metric is not None else None
         if force_checkpoint or n % self.every == 0:
             kept = cached.checkpoint(eager=True)
             cached.unpersist()
