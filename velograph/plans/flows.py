@@ -43,6 +43,24 @@ def daily_top_stations(spark: SparkSession, data_dir: str, k: int = 3) -> DataFr
     return daily.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k).select("day", "rank", "id", "departures")
 
 
+def station_hub_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the station with most departures (ties: smallest id) and its share of all departures.
+
+    A high share marks a hot key for every per-station shuffle that day.
+    Columns: day, id, departures, total, share.
+    """
+    edges = _edges(spark, data_dir)
+    daily = edges.groupBy(F.to_date("started_at").alias("day"), F.col("src").alias("id")).agg(
+        F.count(F.lit(1)).alias("departures")
+    )
+    per_day = Window.partitionBy("day")
+    ranked = daily.withColumn("total", F.sum("departures").over(per_day)).withColumn(
+        "_rn", F.row_number().over(per_day.orderBy(F.col("departures").desc(), F.col("id")))
+    )
+    top = ranked.where(F.col("_rn") == 1)
+    return top.select("day", "id", "departures", F.col("total").cast("bigint"), (F.col("departures") / F.col("total")).alias("share"))
+
+
 def hourly_station_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures (by start hour) and arrivals (by end hour) per station and clock hour, in one pass."""
     edges = _edges(spark, data_dir)
@@ -154,6 +172,15 @@ SELECT day, CAST(rank AS INTEGER) AS rank, id, departures FROM (
 WHERE rank <= 3"""
 )
 
+# Reference SQL (DuckDB): the busiest origin's daily share of departures.
+STATION_HUB_SHARE_SQL = (
+    TRIPS_CTE_SQL
+    + """, daily AS (SELECT CAST(started_at AS DATE) AS day, src AS id, count(*) AS departures FROM edges GROUP BY 1, 2)
+SELECT day, id, departures, CAST(total AS BIGINT) AS total, departures / total AS share FROM (
+  SELECT *, sum(departures) OVER (PARTITION BY day) AS total,
+         row_number() OVER (PARTITION BY day ORDER BY departures DESC, id) AS rn FROM daily) WHERE rn = 1"""
+)
+
 # Reference SQL (DuckDB): hourly departures and arrivals per station.
 HOURLY_STATION_FLOWS_SQL = (
     TRIPS_CTE_SQL
