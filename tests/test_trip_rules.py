@@ -99,6 +99,7 @@ def test_shortest_routes(graph):
 
 
 def test_latest_delivery_wins(spark):
+    # Made-up feed rows: a redelivery, a correction with an exact copy, and a lost bike.
     rows = [
         ("r1", "S1", "S2", ts("2024-03-01 10:00:00"), ts("2024-03-01 10:10:00"), ts("2024-03-01 10:11:00")),
         ("r1", "S1", "S3", ts("2024-03-01 10:00:00"), ts("2024-03-01 10:12:00"), ts("2024-03-01 12:00:00")),
