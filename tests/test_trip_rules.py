@@ -95,6 +95,10 @@ def test_shortest_routes(graph):
     assert got["S004"] == (1.863367, ["S001", "S003", "S004"])
     assert got["S003"][0] == 0.674254 and got["S002"][0] == 1.111949
     assert "S005" not in got
+    swapped = P.relax(P.distance_pairs(edges, vertices, swap_axes=True), P.single_source_seed(vertices, "S001"), with_hops=True, with_path=True)
+    got_swapped = {r.id: (round(r.dist, 6), r.path) for r in swapped.collect()}
+    assert got_swapped["S004"] == (1.524127, ["S001", "S003", "S004"])
+    assert got_swapped["S002"][0] == 0.305692 and got_swapped["S003"][0] == 0.889559
     assert P.relax(P.distance_pairs(edges, vertices), P.single_source_seed(vertices, "NOPE")).count() == 0
 
 

@@ -1,7 +1,8 @@
 """Network distances and routes from a source station along observed trips.
 
 Each hop costs the great-circle distance between the two stations' vertex
-positions (or, for ride times, the fastest positive ride observed on the
+positions (``swap_axes=True`` reads latitude as longitude and back, to
+reproduce figures computed with the axes exchanged) (or, for ride times, the fastest positive ride observed on the
 pair). Parallel trips collapse to one weighted pair before the iterative part,
 so the loop's size follows the number of linked station pairs, not trips.
 """
@@ -41,10 +42,13 @@ class _StationGraph:
         self.trips.unpersist()
 
 
-def _relaxed(spark, data_dir, source, *, with_hops=False, with_path=False, durations=False):
+def _relaxed(spark, data_dir, source, *, with_hops=False, with_path=False, durations=False, swap_axes=False):
     g = _StationGraph(spark, data_dir)
     try:
-        pairs = P.duration_pairs(T.with_duration(g.edges)) if durations else P.distance_pairs(g.edges, g.vertices)
+        if durations:
+            pairs = P.duration_pairs(T.with_duration(g.edges))
+        else:
+            pairs = P.distance_pairs(g.edges, g.vertices, swap_axes=swap_axes)
         seeds = P.single_source_seed(g.vertices, g.source(source))
         state = P.relax(pairs, seeds, with_hops=with_hops, with_path=with_path)
     finally:
@@ -52,18 +56,18 @@ def _relaxed(spark, data_dir, source, *, with_hops=False, with_path=False, durat
     return state, g.vertices
 
 
-def shortest_distances(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+def shortest_distances(spark: SparkSession, data_dir: str, source: str | None = None, swap_axes: bool = False) -> DataFrame:
     """Least total distance from the source (default: busiest origin) to every reachable station."""
-    state, _ = _relaxed(spark, data_dir, source)
+    state, _ = _relaxed(spark, data_dir, source, swap_axes=swap_axes)
     return state.select("id", F.col("dist").alias("distance_km"))
 
 
-def shortest_paths(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+def shortest_paths(spark: SparkSession, data_dir: str, source: str | None = None, swap_axes: bool = False) -> DataFrame:
     """Least-distance route to every reachable station: id, distance_km, hops, path.
 
     Among equal distances the route with fewer hops wins, then the smaller id sequence.
     """
-    state, _ = _relaxed(spark, data_dir, source, with_hops=True, with_path=True)
+    state, _ = _relaxed(spark, data_dir, source, with_hops=True, with_path=True, swap_axes=swap_axes)
     return state.select("id", F.col("dist").alias("distance_km"), F.col("hops").cast("int"), "path")
 
 
@@ -73,15 +77,15 @@ def _top(state: DataFrame, k: int) -> DataFrame:
     return best.withColumn("rank", F.row_number().over(Window.orderBy("dist", "id")).cast("int"))
 
 
-def closest_by_network(spark: SparkSession, data_dir: str, source: str | None = None, k: int = 10) -> DataFrame:
+def closest_by_network(spark: SparkSession, data_dir: str, source: str | None = None, k: int = 10, swap_axes: bool = False) -> DataFrame:
     """The k stations nearest the source along directed trips: rank, id, distance_km."""
-    state, _ = _relaxed(spark, data_dir, source)
+    state, _ = _relaxed(spark, data_dir, source, swap_axes=swap_axes)
     return _top(state, k).select("rank", "id", F.col("dist").alias("distance_km"))
 
 
-def network_distance_report(spark: SparkSession, data_dir: str, source: str | None = None, k: int = 10) -> DataFrame:
+def network_distance_report(spark: SparkSession, data_dir: str, source: str | None = None, k: int = 10, swap_axes: bool = False) -> DataFrame:
     """The k stations closest along observed trips, with names: rank, id, name, distance_km."""
-    state, vertices = _relaxed(spark, data_dir, source)
+    state, vertices = _relaxed(spark, data_dir, source, swap_axes=swap_axes)
     return _top(state, k).join(vertices.select("id", "name"), "id", "left").select(
         "rank", "id", "name", F.col("dist").alias("distance_km")
     )
@@ -99,9 +103,9 @@ def label_paths(routes: DataFrame, vertices: DataFrame, default: str | None = No
     return routes.join(names.select("id", F.col("_n.n").alias("path_names")), "id", "left")
 
 
-def closest_with_route(spark: SparkSession, data_dir: str, source: str | None = None, k: int = 10) -> DataFrame:
+def closest_with_route(spark: SparkSession, data_dir: str, source: str | None = None, k: int = 10, swap_axes: bool = False) -> DataFrame:
     """The k nearest stations with their routes: rank, id, distance_km, path, path_names."""
-    state, vertices = _relaxed(spark, data_dir, source, with_hops=True, with_path=True)
+    state, vertices = _relaxed(spark, data_dir, source, with_hops=True, with_path=True, swap_axes=swap_axes)
     return label_paths(_top(state, k), vertices).select(
         "rank", "id", F.col("dist").alias("distance_km"), "path", "path_names"
     )
@@ -112,16 +116,16 @@ def distance_text(c) -> F.Column:
     return F.format_string("%.2f", F.round(c, 2))
 
 
-def route_report(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+def route_report(spark: SparkSession, data_dir: str, source: str | None = None, swap_axes: bool = False) -> DataFrame:
     """Every reachable station's route as text: id, 'A -> B -> C', distance like '1.50'."""
-    state, _ = _relaxed(spark, data_dir, source, with_hops=True, with_path=True)
+    state, _ = _relaxed(spark, data_dir, source, with_hops=True, with_path=True, swap_axes=swap_axes)
     reach = state.where(F.col("id") != F.col("source"))
     return reach.select("id", F.array_join("path", " -> ").alias("route"), distance_text(F.col("dist")).alias("distance_text"))
 
 
-def closest_routes_report(spark: SparkSession, data_dir: str, source: str | None = None, k: int = 10) -> DataFrame:
+def closest_routes_report(spark: SparkSession, data_dir: str, source: str | None = None, k: int = 10, swap_axes: bool = False) -> DataFrame:
     """The k closest stations with names, hops, route text and rounded distance."""
-    state, vertices = _relaxed(spark, data_dir, source, with_hops=True, with_path=True)
+    state, vertices = _relaxed(spark, data_dir, source, with_hops=True, with_path=True, swap_axes=swap_axes)
     top = _top(state, k).join(vertices.select("id", "name"), "id", "left")
     return top.select(
         "rank",
@@ -297,16 +301,16 @@ SELECT id, CAST(min(hops) AS INTEGER) AS hops FROM r GROUP BY id"""
 UNKNOWN_STATION = "Unknown Station"
 
 
-def reachable_vertices(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+def reachable_vertices(spark: SparkSession, data_dir: str, source: str | None = None, swap_axes: bool = False) -> DataFrame:
     """Stations reached from the source along directed trips, the source itself left out: id, distance_km."""
-    state, _ = _relaxed(spark, data_dir, source)
+    state, _ = _relaxed(spark, data_dir, source, swap_axes=swap_axes)
     return state.where(F.col("id") != F.col("source")).select("id", F.col("dist").alias("distance_km"))
 
 
-def label_paths_job(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+def label_paths_job(spark: SparkSession, data_dir: str, source: str | None = None, swap_axes: bool = False) -> DataFrame:
     """Every least-distance route from the source with each station id resolved to its name
     (ids without a vertex read 'Unknown Station'): id, path, path_names."""
-    state, vertices = _relaxed(spark, data_dir, source, with_hops=True, with_path=True)
+    state, vertices = _relaxed(spark, data_dir, source, with_hops=True, with_path=True, swap_axes=swap_axes)
     return label_paths(state.select("id", "path"), vertices, UNKNOWN_STATION).select("id", "path", "path_names")
 
 

@@ -138,10 +138,10 @@ def neighbor_durations(spark: SparkSession, data_dir: str, anchor: str | None =
     return N.neighbor_durations(edges, vertices, _anchor(edges, anchor))
 
 
-def nearest_by_distance(spark: SparkSession, data_dir: str, anchor: str | None = None) -> DataFrame:
+def nearest_by_distance(spark: SparkSession, data_dir: str, anchor: str | None = None, swap_axes: bool = False) -> DataFrame:
     """The linked station nearest the anchor by great-circle distance (one row, or none)."""
     edges, vertices = load_graph(spark, data_dir)
-    return N.nearest(N.neighbor_distances(edges, vertices, _anchor(edges, anchor)), "distance_km")
+    return N.nearest(N.neighbor_distances(edges, vertices, _anchor(edges, anchor), swap_axes=swap_axes), "distance_km")
 
 
 def nearest_by_duration(spark: SparkSession, data_dir: str, anchor: str | None = None) -> DataFrame:
@@ -150,11 +150,11 @@ def nearest_by_duration(spark: SparkSession, data_dir: str, anchor: str | None =
     return N.nearest(N.neighbor_durations(edges, vertices, _anchor(edges, anchor)), "duration_s")
 
 
-def nearest_station_report(spark: SparkSession, data_dir: str, anchor: str | None = None) -> DataFrame:
+def nearest_station_report(spark: SparkSession, data_dir: str, anchor: str | None = None, swap_axes: bool = False) -> DataFrame:
     """Up to two rows: the linked station nearest by distance and the one nearest by ride time."""
     edges, vertices = load_graph(spark, data_dir)
     a = _anchor(edges, anchor)
-    by_km = N.nearest(N.neighbor_distances(edges, vertices, a), "distance_km").select(
+    by_km = N.nearest(N.neighbor_distances(edges, vertices, a, swap_axes=swap_axes), "distance_km").select(
         F.lit("distance").alias("metric"), "id", "name", F.col("distance_km").alias("value")
     )
     by_time = N.nearest(N.neighbor_durations(edges, vertices, a), "duration_s").select(
