@@ -53,14 +53,35 @@ def min_label_propagation(
 
 
 def weak_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
-    """(id, component): component is the smallest id joined to the vertex by edges in either direction."""
-    spark = ids.sparkSession
-    loop = LoopFrames(spark, every=5)
-    both = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
-    undirected = both.unionByName(both.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    v = loop.keep("ids", ids.select("id").distinct(), force_checkpoint=True)
-    labels = min_label_propagation(v, undirected, loop)
-    return labels.select("id", F.col("label").alias("component"))
+    """(id, component): component is the smallest id joined to the vertex by edges in either direction.
+
+    Alternates two rewirings until the edges stop changing. The first links
+    every larger neighbour of a vertex to the vertex's smallest neighbour, the
+    second does so for the smaller ones. Both keep the components as they are
+    and bend long chains into stars, so rounds grow with the logarithm of the
+    graph's size, not with its diameter. A hub's smallest neighbour is a
+    pre-aggregated minimum, so its edges never meet in one task.
+    """
+    loop = LoopFrames(ids.sparkSession, every=1)
+    down = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")
+    )
+    fingerprint = F.bit_xor(F.xxhash64("u", "v"))
+    links = loop.keep("wc_links", down.distinct(), metric=fingerprint)
+    seen = None
+    while loop.last_count and (loop.last_count, loop.last_metric) != seen:
+        seen = (loop.last_count, loop.last_metric)
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        larger = both.join(lowest, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        larger = loop.keep("wc_larger", larger.distinct())
+        lowest = larger.groupBy("u").agg(F.min("v").alias("m"))
+        rewired = larger.join(lowest, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
+        rewired = rewired.where(F.col("u") != F.col("v"))
+        links = loop.keep("wc_links", rewired.distinct(), metric=fingerprint)
+    loop.drop("wc_larger")
+    found = ids.select("id").distinct().join(links.withColumnRenamed("u", "id"), "id", "left")
+    return found.select("id", F.coalesce("v", "id").alias("component"))
 
 
 def strong_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
