@@ -70,7 +70,7 @@ def _sketcher(shingle_words: int, bands: int):
             shingles = shingle_set(text, shingle_words)
             if not len(shingles):
                 return 0, None, []
-            total = np.array([np.bitwise_xor.reduce(shingles * MIX_1) + shingles.sum() * MIX_2 + np.uint64(len(shingles))])
+            total = np.bitwise_xor.reduce(shingles * MIX_1, keepdims=True) + shingles.sum(keepdims=True) * MIX_2 + np.uint64(len(shingles))
             rows = signature(shingles, bins, borrow).reshape(bands, BAND_ROWS)
             keys = mixed((rows * weights).sum(axis=1) + np.arange(bands, dtype=np.uint64))
             return len(shingles), int(mixed(total).view(np.int64)[0]), keys.view(np.int64)
