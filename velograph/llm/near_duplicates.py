@@ -169,8 +169,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     placed = shared.select("bucket", "set_id").join(parts, "set_id")
     unsettled = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rest = saved(placed.join(unsettled, "bucket", "left_semi").select("set_id", "component").distinct(), "unsettled-sets")
-    more = saved(_links_between(rest, sets, min_percent), "links-between")
-    parts = saved(weak_components(ids, as_edges(links.unionByName(more))).withColumnRenamed("id", "set_id"), "components")
+    if not rest.isEmpty():
+        more = saved(_links_between(rest, sets, min_percent), "links-between")
+        parts = saved(weak_components(ids, as_edges(links.unionByName(more))).withColumnRenamed("id", "set_id"), "components")
 
     smallest = sketches.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     smallest = smallest.join(parts, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
