@@ -62,7 +62,7 @@ def weak_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
     graph's size, not with its diameter. A hub's smallest neighbour is a
     pre-aggregated minimum, so its edges never meet in one task.
     """
-    loop = LoopFrames(ids.sparkSession, every=1)
+    loop = LoopFrames(ids.sparkSession, every=3)
     down = edges.where(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")
     )
@@ -74,12 +74,11 @@ def weak_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         larger = both.join(lowest, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-        larger = loop.keep("wc_larger", larger.distinct())
+        larger = larger.distinct()
         lowest = larger.groupBy("u").agg(F.min("v").alias("m"))
         rewired = larger.join(lowest, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
         rewired = rewired.where(F.col("u") != F.col("v"))
         links = loop.keep("wc_links", rewired.distinct(), metric=fingerprint)
-    loop.drop("wc_larger")
     found = ids.select("id").distinct().join(links.withColumnRenamed("u", "id"), "id", "left")
     return found.select("id", F.coalesce("v", "id").alias("component"))
 
