@@ -23,8 +23,9 @@ TRIP_EXPORT = [
 ]
 
 # Made-up user and follow lines in the shape of a small follower graph.
-USER_LINES = ["1,u1,n1", "2,u2,n2", "3,u3,n3", "4,u4,n4", "6,u6,n6", "7,u7,n7", "8,u8"]
-FOLLOW_LINES = ["2 1", "4 1", "1 2", "6 3", "7 3", "7 6", "6 7", "3 7"]
+# A ring of three (11, 12, 13), a chain that leads into it, and one user without follows.
+USER_LINES = ["11,ada,a", "12,bo,b", "13,cy,c", "14,di,d", "15,ed,e", "16,fay,f", "17,gus,g", "18,hal"]
+FOLLOW_LINES = ["11 12", "12 13", "13 11", "14 13", "15 14", "15 11", "16 15", "17 16"]
 
 
 def lines_frame(spark, lines, file_name="f.txt"):

@@ -107,14 +107,14 @@ def test_follower_graph_degrees_and_capped_walks(spark):
     users = FL.parse_user_lines(lines_frame(spark, USER_LINES, "users.txt"))
     edges = FL.parse_edge_lines(lines_frame(spark, FOLLOW_LINES, "followers.txt"))
     nick = {r.id: r.nickname for r in users.collect()}
-    assert nick[8] == "NOT DEFINED" and len(nick) == 7
+    assert nick[18] == "NOT DEFINED" and len(nick) == 8
     outs = {r.id: r.out_degree for r in G.out_degrees(edges).collect()}
-    assert outs == {1: 1, 2: 1, 3: 1, 4: 1, 6: 2, 7: 2}
+    assert outs == {11: 1, 12: 1, 13: 1, 14: 1, 15: 2, 16: 1, 17: 1}
     ids = FL.follower_vertices(users, edges).select("id")
     depth = {r.id: r.depth for r in PG.capped_walk_depth(ids, edges, 2).collect()}
-    assert depth == {1: 2, 2: 2, 3: 2, 6: 2, 7: 2, 4: 0, 8: 0}
+    assert depth == {11: 2, 12: 2, 13: 2, 14: 2, 15: 2, 16: 1, 17: 0, 18: 0}
     depth5 = {r.id: r.depth for r in PG.capped_walk_depth(ids, edges, 5).collect()}
-    assert {k for k, d in depth5.items() if d == 5} == {1, 2, 3, 6, 7}
+    assert depth5 == {11: 5, 12: 5, 13: 5, 14: 3, 15: 2, 16: 1, 17: 0, 18: 0}
 
 
 def test_pagerank_matches_power_iteration(spark):
@@ -183,12 +183,20 @@ def test_triangles(spark):
     assert got == want
 
 
-def test_label_propagation_labels_every_vertex(spark):
-    edges = FL.parse_edge_lines(lines_frame(spark, FOLLOW_LINES))
-    ids = G.endpoint_ids(edges)
-    got = {r.id: r.community for r in C.label_propagation(ids, edges, rounds=3).collect()}
-    assert set(got) == {1, 2, 3, 4, 6, 7}
-    assert got[1] == got[2]
+def test_label_propagation_goes_on_until_labels_settle(spark):
+    chain = [(i, i + 1) for i in range(14)]
+    edges = spark.createDataFrame(chain, "src bigint, dst bigint")
+    got = {r.id: r.community for r in C.label_propagation(G.endpoint_ids(edges), edges).collect()}
+    for i in range(15):
+        votes = [got[j] for j in (i - 1, i, i + 1) if j in got]
+        assert got[i] == min(votes, key=lambda label: (-votes.count(label), label))
+
+
+def test_components_of_a_long_chain_and_a_hub(spark):
+    rows = [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(200)] + [("hub", f"s{i:03d}") for i in range(300)] + [("x", "x")]
+    edges = spark.createDataFrame(rows, "src string, dst string")
+    got = {r.id: r.component for r in C.weak_components(G.endpoint_ids(edges), edges).collect()}
+    assert all(c == {"c": "c000", "x": "x"}.get(i[0], "hub") for i, c in got.items()) and len(got) == 503
 
 
 def test_aggregate_messages(spark):

@@ -51,10 +51,10 @@ def test_top_k_is_a_distributed_top_k_without_python(spark, sf001):
         assert bad not in plan
 
 
-def test_window_filter_reaches_the_scan(spark, sf001):
+def test_window_applies_after_the_latest_delivery_is_chosen(spark, sf001):
     df = stations.subgraph_time_window(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan
+    assert "PushedFilters: []" in plan and plan.index("2024-04-01") < plan.index("Window")
     assert "ReadSchema" in plan and "start_station_name" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import normalise
+from comparison import normalise
 from velograph.operators.trips import RIDE_COLUMNS, latest_deliveries
 from velograph.plans.ingest import TripLogLoader
 from velograph.sources import trip_lines as TL
@@ -32,8 +32,19 @@ def test_ride_table_is_order_free_and_idempotent(spark, sf001):
     assert normalise(table.current().collect()) == want
 
 
+def test_stream_batches_after_compaction_are_kept(spark, sf001):
+    feed = rides(spark, sf001)
+    parts = feed.randomSplit([1.0] * 4, seed=8)
+    table = RideTable(spark, _fresh("compacted"), feed.schema)
+    for batch, part in enumerate(parts):
+        table.merge(part, batch_id=batch)
+        table.compact()
+    assert normalise(table.current().collect()) == normalise(latest_deliveries(feed, feed.columns).select(*feed.columns).collect())
+
+
 def test_trip_log_load_resumes_without_duplicates(spark, sf001):
-    lines = ride_lines(spark, sf001)
+    # The small table has one file, so its lines are dealt over three.
+    lines = ride_lines(spark, sf001).withColumn("file_name", F.concat("file_name", (F.col("line_no") % 3).cast("string")))
     files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
     loader = TripLogLoader(spark, _fresh("trip-log"))
     first = lines.where(F.col("file_name").isin(files[: len(files) // 2]))

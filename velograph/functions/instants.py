@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted instant text: zero-padded date and time, optional fractional second.
-INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
-FRACTION_PATTERN = r"\.([0-9]+)$"
+INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
+FRACTION_PATTERN = r"\.([0-9]+)\z"
 
 _EPOCH_TEXT = "1970-01-01 00:00:00"
 
@@ -42,6 +42,12 @@ def parse_instant_millis(text) -> Column:
     return whole + millis
 
 
+def hour_start(ts) -> Column:
+    """The whole hour that a zone-free instant lies in, whatever the session's time zone."""
+    ts = _col(ts)
+    return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), F.date_part(F.lit("SECOND"), ts))
+
+
 def duration_seconds(start, end) -> Column:
     """``end - start`` in fractional seconds (may be zero or negative)."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1_000_000.0)

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field: a double-quoted run, or anything up to the next comma.
-CSV_FIELD_PATTERN = r'(?:^|,)("[^"]*"|[^,]*)'
+# One CSV field after a comma: a double-quoted run and what follows it, or anything up to the next comma.
+CSV_FIELD_PATTERN = r',("[^"]*"[^,]*|[^,]*)'
 # A decimal long with no sign, as user ids are written.
-UNSIGNED_DECIMAL = r"^[0-9]+$"
+UNSIGNED_DECIMAL = r"^[0-9]+\z"
 # A decimal long with an optional sign, as edge ids are read.
-SIGNED_DECIMAL = r"^[+-]?[0-9]+$"
+SIGNED_DECIMAL = r"^[+-]?[0-9]+\z"
 
 
 def _col(c) -> Column:
@@ -32,12 +32,12 @@ def drop_trailing_empty(fields) -> Column:
 
 
 def strip_carriage_return(line) -> Column:
-    return F.regexp_replace(_col(line), "\r$", "")
+    return F.regexp_replace(_col(line), r"\r\z", "")
 
 
 def csv_fields(line) -> Column:
     """Fields of a trip export line: one trailing CR removed, quotes honoured and stripped."""
-    raw = F.regexp_extract_all(strip_carriage_return(line), F.lit(CSV_FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), strip_carriage_return(line)), F.lit(CSV_FIELD_PATTERN), 1)
     unquoted = F.transform(
         raw,
         lambda f: F.when(

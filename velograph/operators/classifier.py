@@ -21,7 +21,7 @@ from velograph.functions.geo import haversine_km
 from velograph.functions.instants import duration_seconds
 
 LABELS = ("member", "casual")
-NUMERIC = ["log_duration", "km", "round_trip", "weekend", "no_end", "km_missing", "duration_missing"]
+NUMERIC = ["log_duration", "log_km", "round_trip", "weekend", "no_end", "km_missing", "duration_missing"]
 
 
 def trip_features(trips: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def trip_features(trips: DataFrame) -> DataFrame:
         F.coalesce(F.hour("started_at").cast("string"), F.lit("na")).alias("start_hour"),
         F.coalesce(dow.cast("string"), F.lit("na")).alias("weekday"),
         F.coalesce(F.log1p(F.greatest(d, F.lit(0.0))), F.lit(0.0)).alias("log_duration"),
-        F.coalesce(F.least(km, F.lit(50.0)), F.lit(0.0)).alias("km"),
+        F.coalesce(F.log1p(km), F.lit(0.0)).alias("log_km"),
         (F.col("start_station_id") == F.col("end_station_id")).cast("double").alias("_rt"),
         F.when(dow.isin(1, 7), 1.0).otherwise(0.0).alias("weekend"),
         F.col("end_station_id").isNull().cast("double").alias("no_end"),
@@ -53,17 +53,21 @@ def trip_features(trips: DataFrame) -> DataFrame:
 
 def _pipeline() -> Pipeline:
     cats = ["rideable_type_f", "start_hour", "weekday", "start_station_f"]
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
+    idx = StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in cats] + NUMERIC, outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-3, elasticNetParam=0.0)
-    return Pipeline(stages=idx + [enc, vec, lr])
+    return Pipeline(stages=[idx, enc, vec, lr])
 
 
 def fit_rider_model(train: DataFrame) -> PipelineModel:
     """Fit on labelled trips; ``label`` is 1.0 for members and 0.0 for casual riders."""
     labelled = trip_features(train).withColumn("label", (F.col("member_casual") == "member").cast("double"))
-    return _pipeline().fit(labelled)
+    labelled = labelled.persist()
+    try:
+        return _pipeline().fit(labelled)
+    finally:
+        labelled.unpersist()
 
 
 def score_riders(model: PipelineModel, trips: DataFrame) -> DataFrame:

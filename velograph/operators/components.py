@@ -26,7 +26,7 @@ def _keep_sized(loop: LoopFrames, name: str, df: DataFrame) -> DataFrame:
 
 
 def min_label_propagation(
-    ids: DataFrame, pairs: DataFrame, loop: LoopFrames, labels: DataFrame | None = None, max_rounds: int = 100_000
+    ids: DataFrame, pairs: DataFrame, loop: LoopFrames, labels: DataFrame | None = None
 ) -> DataFrame:
     """Each vertex's smallest label among vertices that reach it along ``pairs`` (src -> dst), itself included.
 
@@ -36,7 +36,7 @@ def min_label_propagation(
     ext = _keep_sized(loop, "lp_pairs", _with_self_pairs(pairs, ids))
     start = labels if labels is not None else ids.select("id", F.col("id").alias("label"))
     state = loop.keep("lp_state", start.withColumn("fresh", F.lit(True)), force_checkpoint=True)
-    for r in range(max_rounds):
+    while True:  # labels only ever drop, so this ends
         step = state.join(ext, (state["id"] == ext["src"]) & (state["fresh"] | ext["self"])).select(
             F.col("dst").alias("id"),
             F.when(~F.col("self"), F.col("label")).alias("new"),
@@ -160,13 +160,15 @@ def _reach_within(ids: DataFrame, pairs: DataFrame, roots: DataFrame, loop: Loop
     return state.select("id", "component")
 
 
-def label_propagation(ids: DataFrame, edges: DataFrame, rounds: int = 5) -> DataFrame:
+def label_propagation(ids: DataFrame, edges: DataFrame) -> DataFrame:
     """Community labels by synchronous label propagation: (id, community).
 
     Every vertex starts with its own id and, each round, takes the label most
     common among its neighbours and itself (follow direction ignored, each
     neighbour once), ties to the smallest label. Counting the vertex's own
     label damps the two-cycle oscillation of purely synchronous updates.
+    Rounds go on until the labels settle. Synchronous voting may also end in a
+    cycle of states; then the first state that comes back is the result.
     Label counts per (vertex, label) are combined map-side, so a vertex with
     a very large neighbourhood is never gathered in one place.
     """
@@ -176,12 +178,15 @@ def label_propagation(ids: DataFrame, edges: DataFrame, rounds: int = 5) -> Data
     undirected = both.unionByName(both.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     v = loop.keep("ids", ids.select("id").distinct(), force_checkpoint=True)
     ext = _keep_sized(loop, "pairs", _with_self_pairs(undirected, v))
-    state = loop.keep("labels", v.select("id", F.col("id").alias("label")), force_checkpoint=True)
-    for _ in range(rounds):
+    fingerprint = F.bit_xor(F.xxhash64("id", "label"))
+    state = loop.keep("labels", v.select("id", F.col("id").alias("label")), force_checkpoint=True, metric=fingerprint)
+    seen = set()
+    while loop.last_metric not in seen:
+        seen.add(loop.last_metric)
         step = state.join(ext, state["id"] == ext["src"]).select(F.col("dst").alias("id"), "label", "self")
         votes = step.groupBy("id", "label").agg(F.count(F.lit(1)).alias("votes"))
         best = votes.groupBy("id").agg(F.max(F.struct(F.col("votes"), (-F.col("label")).alias("neg"))).alias("top"))
         nxt = best.select("id", (-F.col("top.neg")).alias("label"))
-        state = loop.keep("labels", nxt)
+        state = loop.keep("labels", nxt, metric=fingerprint)
     loop.drop("pairs")
     return state.select("id", F.col("label").alias("community"))

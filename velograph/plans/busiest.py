@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velograph.operators import trips as T
-from velograph.plans.common import DEFAULT_HI, DEFAULT_LO, TRIPS_CTE_SQL, load_trips
+from velograph.plans.common import DEFAULT_HI, DEFAULT_LO, TRIPS_CTE_SQL, load_shared_trips, load_trips
 
 
 def _window_degrees(spark: SparkSession, data_dir: str, lo, hi):
-    trips = load_trips(spark, data_dir)
+    trips = load_shared_trips(spark, data_dir)
     edges = T.graph_edges(trips)
     return trips, T.trip_degrees(T.within_window(edges, lo, hi))
 

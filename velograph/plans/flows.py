@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from velograph.functions.instants import duration_seconds
+from velograph.functions.instants import duration_seconds, hour_start
 from velograph.operators import trips as T
 from velograph.plans.common import TRIPS_CTE_SQL, load_trips
 
@@ -65,8 +65,8 @@ def hourly_station_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures (by start hour) and arrivals (by end hour) per station and clock hour, in one pass."""
     edges = _edges(spark, data_dir)
     ends = F.array(
-        F.struct(F.col("src").alias("id"), F.date_trunc("hour", "started_at").alias("hour"), F.lit(1).alias("d"), F.lit(0).alias("a")),
-        F.struct(F.col("dst").alias("id"), F.date_trunc("hour", "ended_at").alias("hour"), F.lit(0).alias("d"), F.lit(1).alias("a")),
+        F.struct(F.col("src").alias("id"), hour_start("started_at").alias("hour"), F.lit(1).alias("d"), F.lit(0).alias("a")),
+        F.struct(F.col("dst").alias("id"), hour_start("ended_at").alias("hour"), F.lit(0).alias("d"), F.lit(1).alias("a")),
     )
     flows = edges.select(F.inline(ends)).groupBy("id", "hour").agg(
         F.sum("d").cast("bigint").alias("departures"), F.sum("a").cast("bigint").alias("arrivals")

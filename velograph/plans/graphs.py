@@ -61,12 +61,12 @@ def station_triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return triangle_counts(G.endpoint_ids(edges), edges)
 
 
-def rider_communities(spark: SparkSession, data_dir: str, rounds: int = 5) -> DataFrame:
+def rider_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Community label per user and edge endpoint by label propagation over follows."""
     users = FL.distinct_users(load_users(spark, data_dir))
     edges = load_follow_edges(spark, data_dir)
     ids = users.select("id").unionByName(G.endpoint_ids(edges))
-    return C.label_propagation(ids, edges, rounds=rounds)
+    return C.label_propagation(ids, edges)
 
 
 def follow_suggestions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

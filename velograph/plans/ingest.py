@@ -77,7 +77,8 @@ class TripLogLoader:
             trips.write.mode("append").partitionBy("load_id", "start_date").parquet(self.trips_path)
             rejects = judged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason", "load_id")
             rejects.write.mode("append").partitionBy("load_id").parquet(self.quarantine_path)
-            files.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(self.manifest_path)
+            # One file, which appears whole or not at all, so a crash never leaves half a manifest.
+            files.withColumn("load_id", F.lit(load_id)).coalesce(1).write.mode("append").parquet(self.manifest_path)
             judged.unpersist()
             return load_id
         finally:
@@ -113,7 +114,7 @@ def trip_log_load(spark: SparkSession, data_dir: str, target: str | None = None)
 _LINES_SQL = r"""
 WITH l0 AS (
   SELECT file_name, line_no, line,
-         list_transform(regexp_extract_all(regexp_replace(line, '\r$', ''), '(?:^|,)("[^"]*"|[^,]*)', 1),
+         list_transform(regexp_extract_all(',' || regexp_replace(line, '\r$', ''), ',("[^"]*"[^,]*|[^,]*)', 1),
            lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
                      THEN f[2:length(f) - 1] ELSE f END) AS raw
   FROM ride_lines

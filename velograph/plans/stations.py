@@ -18,6 +18,7 @@ from velograph.plans.common import (
     busiest_origin_frame,
     haversine_sql,
     load_graph,
+    load_shared_trips,
     load_trips,
 )
 from velograph.session import scratch_path
@@ -304,7 +305,7 @@ def graph_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     Degrees count every edge (parallel edges and self-loops included); the
     matching edge table is ``trip_edges`` restricted to non-empty ids.
     """
-    trips = load_trips(spark, data_dir)
+    trips = load_shared_trips(spark, data_dir)
     edges = T.graph_edges(trips)
     degrees = T.trip_degrees(edges)
     vertices = T.station_vertices(trips).select("id", "name", "lat", "lng")
@@ -315,7 +316,7 @@ def graph_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-station arrivals and departures over all trips, with ids resolved to station names."""
-    trips = load_trips(spark, data_dir)
+    trips = load_shared_trips(spark, data_dir)
     degrees = T.trip_degrees(T.graph_edges(trips))
     return degrees.join(T.station_vertices(trips).select("id", "name"), "id", "left").select(
         "id", "name", "in_count", "out_count"

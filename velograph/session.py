@@ -7,7 +7,6 @@ setting gets a private temporary folder, so tests and laptops work unchanged.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -37,18 +36,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the shared checkpoint root for tables a job writes."""
+    """A fresh, unique folder under the shared checkpoint root for tables a job writes; it goes when the application ends."""
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/velograph-{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
+    path = f"{root}/velograph-{uuid.uuid4().hex[:12]}"
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    file_system = folder.getFileSystem(conf)
+    file_system.mkdirs(folder)
+    file_system.deleteOnExit(folder)
+    return f"{path}/{name}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -150,7 +146,3 @@ def _parse_bytes(text: str) -> int:
         if t.endswith(u):
             return int(float(t[: -len(u)]) * units[u])
     return int(float(t))
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in {"1", "true", "yes"}

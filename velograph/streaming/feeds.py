@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velograph.functions.instants import duration_seconds
+from velograph.functions.instants import duration_seconds, hour_start
 from velograph.operators.trips import RIDE_COLUMNS, is_station
 from velograph.session import is_directory, scratch_path
 from velograph.sources import trip_lines as TL
@@ -89,7 +89,7 @@ def ride_feed_stream_load(spark: SparkSession, data_dir: str, target: str | None
 
 def counted_departures(rows: DataFrame) -> DataFrame:
     """Distinct (id, hour, ride_id) of rows delivered within the allowance after their hour ends."""
-    hour = F.date_trunc("hour", "started_at").cast("timestamp_ntz")
+    hour = hour_start("started_at")
     deadline = hour + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {HOUR_ALLOWANCE}")
     ok = F.col("started_at").isNotNull() & is_station("start_station_id") & (F.col("received_at") <= deadline)
     return rows.where(ok).select(F.col("start_station_id").alias("id"), hour.alias("hour"), "ride_id").distinct()
