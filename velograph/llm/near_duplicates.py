@@ -34,6 +34,8 @@ from velograph.operators.components import weak_components
 BAND_ROWS = 6
 # Chance that a pair just at the similarity limit shares no bucket.
 MAX_MISS = 1e-6
+# 64-bit words of a set's parity bitmap.
+PARITY_WORDS = 4
 # Rows held at a time while a task computes signatures.
 CHUNK_ROWS = 500
 
@@ -86,15 +88,23 @@ def _sketcher(shingle_words: int, bands: int):
     return sketch
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each bit, whether an odd number of shingles hash to it. Sets differ in at least as many shingles as their bitmaps do in bits."""
+    odd = np.bincount((shingles & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _set_reader(shingle_words: int):
-    """For mapInPandas: set_id, text -> set_id, shingles."""
+    """For mapInPandas: set_id, text -> set_id, shingles, parities."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), CHUNK_ROWS):
                 part = batch.iloc[at : at + CHUNK_ROWS]
-                sets = [shingle_set(t, shingle_words).view(np.int64) for t in part["text"]]
-                yield pd.DataFrame({"set_id": part["set_id"].to_numpy(), "shingles": sets})
+                sets = [shingle_set(t, shingle_words) for t in part["text"]]
+                yield pd.DataFrame({
+                    "set_id": part["set_id"].to_numpy(), "shingles": [s.view(np.int64) for s in sets], "parities": list(map(parities, sets))
+                })
 
     return read
 
@@ -112,7 +122,9 @@ def _links_between(nodes: DataFrame, sets: DataFrame, min_percent: int) -> DataF
     """All similar pairs of different components among ``nodes`` (set_id, component).
 
     Two sets of the required similarity share one of the rarest shingles of
-    each: with n shingles, one of the first n - ceil(n * limit) + 1.
+    each: with n shingles, one of the first n - ceil(n * limit) + 1. From the
+    first shingle they share, enough must follow in both sets to reach the limit,
+    and their parity bitmaps must not differ more than such sets can.
     """
     shingles = nodes.join(sets, "set_id").select("set_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     spread = shingles.groupBy("shingle").agg(
@@ -124,12 +136,16 @@ def _links_between(nodes: DataFrame, sets: DataFrame, min_percent: int) -> DataF
         .agg(F.sort_array(F.collect_list(F.struct("found", "shingle", "joins"))).alias("ranked"))
     )
     length = F.col("n") - F.ceil(F.col("n") * min_percent / 100).cast("int") + 1
-    prefix = ranked.select("set_id", "component", "n", F.explode(F.slice("ranked", F.lit(1), length)).alias("r"))
-    prefix = saved(prefix.where("r.joins").select("set_id", "component", "n", "r.shingle"), "set-prefixes")
-    side = lambda name: prefix.select("shingle", F.col("set_id").alias(name), F.col("component").alias(f"{name}_in"), F.col("n").alias(f"{name}_n"))
-    near = (F.col("a_in") < F.col("b_in")) & (
-        100 * F.least("a_n", "b_n") >= min_percent * F.greatest("a_n", "b_n")
-    )
+    prefix = ranked.select("set_id", "component", "n", F.posexplode(F.slice("ranked", F.lit(1), length)).alias("pos", "r"))
+    left = (F.col("n") - F.col("pos")).alias("left")
+    prefix = prefix.where("r.joins").select("set_id", "component", "n", left, "r.shingle")
+    prefix = saved(prefix.join(sets.select("set_id", "parities"), "set_id"), "set-prefixes")
+    side = lambda name: prefix.select("shingle", F.col("set_id").alias(name), F.struct("component", "n", "left", "parities").alias(f"{name}_of"))
+    a, b = F.col("a_of"), F.col("b_of")
+    sizes = a["n"] + b["n"]
+    enough = (100 + min_percent) * F.least(a["left"], b["left"]) >= min_percent * sizes
+    differing = sum(F.bit_count(a["parities"][i].bitwiseXOR(b["parities"][i])) for i in range(PARITY_WORDS))
+    near = (a["component"] < b["component"]) & enough & ((100 + min_percent) * differing <= (100 - min_percent) * sizes)
     return _confirmed(side("a").join(side("b"), "shingle").where(near).select("a", "b").distinct(), sets, min_percent)
 
 
@@ -158,7 +174,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     chosen = sketches.join(nodes, "set_id").groupBy("set_id").agg(F.min(F.struct(id_key, "text_key")).alias("c"))
     chosen = broadcast_if_small(saved(chosen.select("set_id", "c.id_key", "c.text_key"), "chosen-documents"), row_bytes=64)
     texts = source.select(id_key, "text_key", "text").join(chosen, ["id_key", "text_key"]).select("set_id", "text")
-    sets = saved(texts.mapInPandas(_set_reader(shingle_words), "set_id long, shingles array<long>"), "shingle-sets")
+    sets = saved(texts.mapInPandas(_set_reader(shingle_words), "set_id long, shingles array<long>, parities array<long>"), "shingle-sets")
 
     stars = shared.where("set_id <> centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct()
     links = saved(_confirmed(stars, sets, min_percent), "links")
