@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from velograph.llm import languages, near_duplicates, page_text, quality_votes
@@ -89,3 +90,12 @@ def test_page_without_article_tag(spark):
     rows = [(i, f"https://made-up.example/{i}", page(i)) for i in (2, 3, 4)] + [(5, None, None), (6, "https://made-up.example/6", "")]
     found = {r["page_id"]: r["text"] for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[3] == "T3\nP3&0 q\nP3&1 q\nP3&2 q" and found[5] == found[6] == ""
+
+
+def test_parity_bitmaps_never_differ_more_than_their_sets():
+    draw = np.random.default_rng(5)
+    for size in (1, 40, 3000):
+        a = np.unique(draw.integers(0, 1 << 63, size, dtype=np.uint64))
+        b = np.unique(np.concatenate([a[size // 10 :], draw.integers(0, 1 << 63, 7, dtype=np.uint64)]))
+        bits = sum(int(x).bit_count() for x in (near_duplicates.parities(a) ^ near_duplicates.parities(b)).view(np.uint64))
+        assert bits <= len(np.setxor1d(a, b))
