@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velograph.llm.frames import documents
+from velograph.llm.frames import documents, saved
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # How byte-level BPE splits a text before merging: contractions, then runs of letters, digits, symbols and spaces.
@@ -161,7 +161,8 @@ def decode(ids: Column, path: str) -> Column:
 def document_tokens(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Token counts of every document, with digests of its tokens and of the text they decode to."""
     path = path or tokenizer_path(TOKENIZER_FILE)
-    encoded = encode(documents(spark, data_dir).select("doc_id", "text"), path).drop("text")
+    # Encoding and decoding in one stage would hold two Python workers for each core.
+    encoded = saved(encode(documents(spark, data_dir).select("doc_id", "text"), path).drop("text"), "document-tokens")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
