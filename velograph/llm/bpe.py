@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,11 +109,17 @@ def join_tree(pieces: list[tuple[bytes, np.ndarray]], path: str) -> np.ndarray:
     return pieces[0][1]
 
 
+def token_lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    """Tokens as Arrow lists. Pandas would have each token as a Python object on the way, at many times the memory."""
+    ends = np.cumsum([0, *map(len, arrays)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *arrays]), pa.int32()))
+
+
 def _encoder(path: str):
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series(encode_texts(texts.tolist(), path), dtype=object)
+            yield token_lists(encode_texts(texts.to_pylist(), path))
 
     return encode
 
@@ -147,13 +154,13 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
 
 
 def decode(ids: Column, path: str) -> Column:
-    """The text of each array of tokens, special tokens included."""
+    """The text of each array of tokens, special tokens included; null gives null."""
 
-    @F.pandas_udf("string")
-    def decoder(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decoder(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding, _ = _load(path)
-        for arrays in batches:
-            yield pd.Series([encoding.decode(ids.tolist()) for ids in arrays], dtype=object)
+        for lists in batches:
+            yield pa.array([encoding.decode(i.values.to_pylist()) if i.is_valid else None for i in lists], pa.string())
 
     return decoder(ids)
 
