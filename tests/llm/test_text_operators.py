@@ -34,6 +34,23 @@ def test_license_names_and_notices(docs_of):
     assert found[6]["base_labels"] == "gpl" and found[None]["base_labels"] == "apache"
 
 
+def test_license_sentences_gain_no_other_labels(docs_of):
+    sentences = {
+        "Licensed under the Apache License, Version 2.0.": "apache",
+        "This work is licensed under the MIT License": "mit",
+        "This work is licensed under the GNU General Public License version 3": "gpl",
+        "Licensed under CC BY-NC 4.0": "cc",
+        "Licensed under a CC BY-SA 4.0 license": "cc",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc",
+        "Licensed under the Creative Commons Attribution License": "cc",
+        "Licensed under the terms below. Licensed under the terms above. Licensed under no terms.": "",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software, to use and study it": "",
+    }
+    found = rows(licenses.license_labels(docs_of(list(enumerate(sentences)))), "doc_id")
+    assert {text: found[i]["labels"] for i, text in enumerate(sentences)} == sentences
+    assert found[0]["n_notices"] == found[1]["n_notices"] == 0 and found[3]["n_notices"] == 1
+
+
 def test_license_spans_and_no_documents(docs_of):
     spans = licenses.license_spans(docs_of([(1, "x mit license y")])).collect()
     assert [(s["label"], s["start"], s["end"]) for s in spans if s["is_name"]] == [("mit", 1, 3)]

@@ -5,8 +5,8 @@ the pair stands in a license template. A match votes for a diagonal, the
 offset between document and template. A copied notice puts its votes on one
 diagonal, or on neighbouring ones where words were added or dropped; chance
 matches scatter. Neighbouring diagonals are merged into spans, and a span
-counts if it holds enough of its template: all of it for a license name, half
-for a notice.
+counts if it holds enough of its template: all of it for a license name; for a
+notice half, and word for word the part that tells its license from others.
 """
 
 from __future__ import annotations
@@ -22,22 +22,22 @@ LICENSE_NAMES = [
     ("apache", "apache license"),
     ("gpl", "general public license"),
 ]
-# Opening sentences of license notices, found even where some words differ: (label, text).
+# Opening sentences of license notices, found even where some words differ: (label, text, the part that must not differ).
 LICENSE_NOTICES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-            "associated documentation files to deal in the software without restriction"),
+            "associated documentation files to deal in the software without restriction", "copy of this software"),
     ("apache", "licensed under the apache license version 2 0 you may not use this file except in compliance "
-               "with the license"),
+               "with the license", "apache license"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-            "general public license as published by the free software foundation"),
-    ("gpl", "this work is licensed under the gnu general public license version 3"),
+            "general public license as published by the free software foundation", "gnu general public license"),
+    ("gpl", "this work is licensed under the gnu general public license version 3", "gnu general public license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided "
-            "that the following conditions are met"),
+            "that the following conditions are met", "source and binary forms"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is "
-            "hereby granted"),
-    ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("cc", "licensed under cc by nc 4 0"),
-    ("cc", "this work is licensed under a creative commons attribution 4 0 international license"),
+            "hereby granted", "with or without fee"),
+    ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    ("cc", "licensed under cc by", "cc by"),
+    ("cc", "licensed under a creative commons", "creative commons"),
 ]
 # A span may skip this many words, and shift this many, between merged diagonals.
 MAX_GAP = 8
@@ -49,16 +49,24 @@ def template_pairs(spark: SparkSession, names=None, notices=None) -> DataFrame:
 
     The marker pair ('', '') matches nothing in a text; each document brings one
     so that documents without any license word stay in the result. Pairs of
-    two short words, such as "of the", are left out of notices: they would
-    match everywhere and tell nothing.
+    two short words, such as "of the", match everywhere, so they count only on
+    a diagonal that also has a ``telling`` pair. ``own`` pairs are those of the
+    part that must not differ.
     """
-    rows = [(0, "", False, 0, 0, "", "")]
-    labelled = [(n, True) for n in (names or LICENSE_NAMES)] + [(n, False) for n in (notices or LICENSE_NOTICES)]
-    for template, ((label, text), is_name) in enumerate(labelled, start=1):
-        words = text.split()
-        pairs = [(i, a, b) for i, (a, b) in enumerate(zip(words, words[1:])) if is_name or max(len(a), len(b)) > 3]
-        rows += [(template, label, is_name, len(pairs), i, a, b) for i, a, b in pairs]
-    schema = "template int, label string, is_name boolean, template_pairs int, template_pos int, a string, b string"
+    rows = [(0, "", False, 0, 0, 0, True, False, "", "")]
+    labelled = [(label, text, text, True) for label, text in names or LICENSE_NAMES]
+    labelled += [(*notice, False) for notice in notices or LICENSE_NOTICES]
+    for template, (label, text, part, is_name) in enumerate(labelled, start=1):
+        words, n_own = text.split(), len(part.split()) - 1
+        at = f" {text} ".index(f" {part} ")
+        first = len(text[:at].split())
+        for i, (a, b) in enumerate(zip(words, words[1:])):
+            own = first <= i < first + n_own
+            rows.append((template, label, is_name, len(words) - 1, n_own, i, own or max(len(a), len(b)) > 3, own, a, b))
+    schema = (
+        "template int, label string, is_name boolean, template_pairs int, own_pairs int, template_pos int, "
+        "telling boolean, own boolean, a string, b string"
+    )
     return spark.createDataFrame(rows, schema).withColumn("pair", F.xxhash64("a", "b")).drop("a", "b")
 
 
@@ -79,10 +87,14 @@ def _spans(docs: DataFrame, templates: DataFrame) -> DataFrame:
         .withColumn("pos", F.col("pos").cast("long") - 1)
     )
     document = ["row_key", "doc_id", "n_words"]
-    template = ["template", "label", "is_name", "template_pairs"]
+    template = ["template", "label", "is_name", "template_pairs", "own_pairs"]
     diagonals = found.groupBy(*document, *template, (F.col("pos") - F.col("template_pos")).alias("diagonal")).agg(
-        F.count(F.lit(1)).alias("votes"), F.min("pos").alias("first"), F.max("pos").alias("last")
-    )
+        F.count_if("telling").alias("votes"),
+        (F.count_if("own") == F.col("own_pairs")).alias("holds_own"),
+        F.collect_list("template_pos").alias("matched"),
+        F.min("pos").alias("first"),
+        F.max("pos").alias("last"),
+    ).where("votes > 0")
     in_order = Window.partitionBy("row_key", "template").orderBy("first", "diagonal")
     apart = (
         F.col("is_name")
@@ -94,9 +106,14 @@ def _spans(docs: DataFrame, templates: DataFrame) -> DataFrame:
         diagonals.withColumn("apart", apart.cast("int"))
         .withColumn("span", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*document, *template, "span")
-        .agg(F.min("first").alias("start"), (F.max("last") + 2).alias("end"), F.sum("votes").alias("votes"))
-        .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.greatest(F.col("template_pairs"), F.lit(1))))
-        .withColumn("verified", (F.col("template") > 0) & (F.col("share") >= F.when(F.col("is_name"), 1.0).otherwise(MIN_NOTICE_SHARE)))
+        .agg(
+            F.min("first").alias("start"),
+            (F.max("last") + 2).alias("end"),
+            F.max("holds_own").alias("holds_own"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("matched")))).alias("n_matched"),
+        )
+        .withColumn("share", F.col("n_matched") / F.greatest(F.col("template_pairs"), F.lit(1)))
+        .withColumn("verified", (F.col("template") > 0) & F.col("holds_own") & (F.col("is_name") | (F.col("share") >= MIN_NOTICE_SHARE)))
     )
 
 
