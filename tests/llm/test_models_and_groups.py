@@ -48,6 +48,18 @@ def test_groups_of_nothing_and_of_repeated_rows(docs_of):
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0, r["kept"]) for r in found) == [(0, 0, True), (0, 5, False), (5, 5, True), (5, 5, True)]
 
 
+def test_links_between_components_with_repeated_rows(spark):
+    # 100 three-word shingles each, 92 shared: 85.2 % of all. The own shingles of "a" are the rarest.
+    shared = [f"s{i}" for i in range(94)]
+    texts = {1: " ".join(shared + [f"a{i}" for i in range(8)]), 2: " ".join(shared + [f"b{i}" for i in range(8)])}
+    groups = brute_force(texts, 3, 85)
+    rows = [(1, texts[1]), (1, texts[1]), (1, texts[1]), (2, texts[2])]
+    sets = near_duplicates._full_sets(spark.createDataFrame(rows, "set_id long, text string"), 3)
+    nodes = spark.createDataFrame([(1, 1), (2, 2)], "set_id long, component long")
+    found = near_duplicates._links_between(nodes, sets, 85).collect()
+    assert groups[2] == 1 and [(r["a"], r["b"]) for r in found] == [(1, 2)]
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     known = read_table(spark, folder, "documents").select("doc_id", "lang")

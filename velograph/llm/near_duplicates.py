@@ -109,6 +109,12 @@ def _set_reader(shingle_words: int):
     return read
 
 
+def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """The full set of each set_id of ``texts`` (set_id, text), once however many rows repeat it."""
+    schema = "set_id long, shingles array<long>, parities array<long>"
+    return texts.dropDuplicates(["set_id"]).mapInPandas(_set_reader(shingle_words), schema)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The (a, b) whose full sets are similar enough."""
     side = lambda name: sets.select(F.col("set_id").alias(name), F.col("shingles").alias(f"{name}_set"))
@@ -174,7 +180,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     chosen = sketches.join(nodes, "set_id").groupBy("set_id").agg(F.min(F.struct(id_key, "text_key")).alias("c"))
     chosen = broadcast_if_small(saved(chosen.select("set_id", "c.id_key", "c.text_key"), "chosen-documents"), row_bytes=64)
     texts = source.select(id_key, "text_key", "text").join(chosen, ["id_key", "text_key"]).select("set_id", "text")
-    sets = saved(texts.mapInPandas(_set_reader(shingle_words), "set_id long, shingles array<long>, parities array<long>"), "shingle-sets")
+    sets = saved(_full_sets(texts, shingle_words), "shingle-sets")
 
     stars = shared.where("set_id <> centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct()
     links = saved(_confirmed(stars, sets, min_percent), "links")
