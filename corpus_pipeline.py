@@ -7,14 +7,14 @@ are written as Parquet, so a lost executor never reaches back past one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velograph.llm.bpe import TOKENIZER_FILE, encode, tokenizer_path
 from velograph.llm.decontamination import contamination
 from velograph.llm.frames import documents, saved
 from velograph.llm.languages import UNDETERMINED, identify, learn_languages
-from velograph.llm.near_duplicates import near_duplicates
+from velograph.llm.near_duplicates import one_of_each
 from velograph.llm.quality_votes import learn_quality, score_quality
 from velograph.sources.tables import read_table
 
@@ -37,11 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates (five-word shingles, similarity of 0.8 or more)."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    same_id = docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
-    # Rows may repeat an id; the first by text stays.
-    first = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    return same_id.withColumn("copy", F.row_number().over(first)).where("copy = 1").select(*docs.columns)
+    return one_of_each(docs)
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

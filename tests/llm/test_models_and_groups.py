@@ -6,6 +6,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from velograph.llm import languages, near_duplicates, page_text, quality_votes
 from velograph.sources.tables import read_table
 
@@ -48,6 +49,14 @@ def test_groups_of_nothing_and_of_repeated_rows(docs_of):
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0, r["kept"]) for r in found) == [(0, 0, True), (0, 5, False), (5, 5, True), (5, 5, True)]
 
 
+def test_one_of_each_with_null_and_repeated_ids(spark, docs_of):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(None, text("a")), (None, text("b")), (None, text("b")), (7, text("c")), (7, text("d")), (8, text("d") + " end"), (3, text("a")), (9, None)]
+    found = corpus_pipeline.keep_one_of_each(spark, docs_of(rows), "").collect()
+    expected = {(3, text("a")), (None, text("b")), (7, text("c")), (7, text("d")), (9, None)}
+    assert len(found) == 5 and {(r["doc_id"], r["text"]) for r in found} == expected
+
+
 def test_links_between_components_with_repeated_rows(spark):
     # 100 three-word shingles each, 92 shared: 85.2 % of all. The own shingles of "a" are the rarest.
     shared = [f"s{i}" for i in range(94)]

@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velograph.llm.frames import broadcast_if_small, documents, saved
@@ -155,16 +155,8 @@ def _links_between(nodes: DataFrame, sets: DataFrame, min_percent: int) -> DataF
     return _confirmed(side("a").join(side("b"), "shingle").where(near).select("a", "b").distinct(), sets, min_percent)
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
-    """Groups of documents linked by similarity: doc_id, n_shingles, component_id, kept.
-
-    Two documents are linked if their shared shingles are at least
-    ``min_percent`` of all shingles of both. component_id is the smallest
-    doc_id that links lead to, itself included; ``kept`` marks that document.
-    A text without words (null, empty or white space) is linked with nothing.
-    Each input row gives one row, so every row with the kept id is kept. A row
-    without doc_id takes the smallest id of its group, or null if none has one.
-    """
+def _grouped(docs: DataFrame, shingle_words: int, min_percent: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's sketch, and for each set_id the first row of its group: (no_id, doc_id, text_key), rows with an id first."""
     source = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, n_shingles long, set_id long, bands array<long>"
     sketches = saved(source.mapInPandas(_sketcher(shingle_words, band_count(min_percent)), schema), "sketches")
@@ -195,16 +187,47 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
         more = saved(_links_between(rest, sets, min_percent), "links-between")
         parts = saved(weak_components(ids, as_edges(links.unionByName(more))).withColumnRenamed("id", "set_id"), "components")
 
-    smallest = sketches.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    smallest = sketches.where("set_id is not null").groupBy("set_id").agg(F.min(row).alias("first"))
     smallest = smallest.join(parts, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    groups = smallest.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = smallest.join(groups, "component").select("set_id", "component_id")
+    groups = smallest.groupBy("component").agg(F.min("first").alias("first"))
+    return sketches, smallest.drop("first").join(groups, "component").select("set_id", "first")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+    """Groups of documents linked by similarity: doc_id, n_shingles, component_id, kept.
+
+    Two documents are linked if their shared shingles are at least
+    ``min_percent`` of all shingles of both. component_id is the smallest
+    doc_id that links lead to, itself included; ``kept`` marks that document.
+    A text without words (null, empty or white space) is linked with nothing.
+    Each input row gives one row, so every row with the kept id is kept. A row
+    without doc_id takes the smallest id of its group, or null if none has one.
+    """
+    sketches, firsts = _grouped(docs, shingle_words, min_percent)
+    named = firsts.select("set_id", F.col("first.doc_id").alias("component_id"))
     component_id = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return sketches.join(named, "set_id", "left").select(
         "doc_id", "n_shingles", component_id.alias("component_id"), F.col("doc_id").eqNullSafe(component_id).alias("kept")
     )
 
 
+def one_of_each(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: one row of each group that ``near_duplicates`` finds.
+
+    The row with the smallest doc_id stays. Ids may be null or repeat: rows are
+    told apart by id and text, and of rows equal in both one stays. Texts
+    without words are in no group, and stay.
+    """
+    sketches, firsts = _grouped(docs, shingle_words, min_percent)
+    wordless = sketches.where("set_id is null").select("doc_id", "text_key")
+    kept = firsts.select("first.doc_id", "first.text_key").union(wordless).distinct()
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    same_row = keyed["doc_id"].eqNullSafe(kept["doc_id"]) & (keyed["text_key"] == kept["text_key"])
+    copies = Window.partitionBy("doc_id", "text_key").orderBy(F.xxhash64(*docs.columns))
+    return keyed.join(kept, same_row, "left_semi").withColumn("copy", F.row_number().over(copies)).where("copy = 1").select(*docs.columns)
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: shingles of three words, similarity of 0.85 or more."""
     return near_duplicates(documents(spark, data_dir), shingle_words=3, min_percent=85)
