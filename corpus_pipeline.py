@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from velograph.llm.bpe import TOKENIZER_FILE, encode, tokenizer_path
 from velograph.llm.decontamination import contamination
 from velograph.llm.frames import documents, saved
-from velograph.llm.languages import UNDETERMINED, identify, learn_languages
+from velograph.llm.languages import identify, learn_languages
 from velograph.llm.near_duplicates import one_of_each
 from velograph.llm.quality_votes import learn_quality, score_quality
 from velograph.sources.tables import read_table
 
-# Below this share of its votes, a text has no clear language.
-MIN_LANGUAGE_SHARE = 0.4
+# A text is in no known language if the likeliest one uses less than this share of its n-grams.
+MIN_KNOWN_SHARE = 0.2
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,10 +29,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters or without a clear language."""
+    """Drop documents without letters or in none of the languages learnt from ``docs``, if any were."""
     found = identify(docs, *learn_languages(docs))
-    clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SHARE)
-    return found.where(clear).select(*docs.columns)
+    return found.where(F.col("known_share") >= MIN_KNOWN_SHARE).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -82,6 +82,16 @@ def test_language_of_texts_without_letters_or_samples(docs_of):
     assert {(r["lang_pred"], r["score"]) for r in found} == {("und", 0.0)}
 
 
+def test_language_stage_keeps_texts_of_like_or_unlabelled_languages(spark):
+    draw = random.Random(3)
+    words = ["".join(draw.choices("abdeghiklmnorstuv", k=6)) for _ in range(60)]
+    rows = [(i, " ".join(draw.choices(words, k=80)), ("da", "nb", "nn")[i % 3]) for i in range(30)] + [(30, "123 !!", None), (31, "qzx wpj " * 9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = lambda d: sorted(r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, d, "").collect())
+    assert kept(docs) == list(range(30))
+    assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == [*range(30), 31]
+
+
 def test_quality_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = read_table(spark, folder, "labels").select("doc_id", "quality")

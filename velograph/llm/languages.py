@@ -107,20 +107,25 @@ def learn_languages(samples: DataFrame) -> tuple[list[str], np.ndarray]:
 
 
 def identify(docs: DataFrame, languages: list[str], table: np.ndarray) -> DataFrame:
-    """``docs`` with lang_pred and score (0 to 1, the winner's share of all corrected votes).
-
-    A text that is null or has no letter is 'und' with score 0; so is every
-    text if no language was learnt. Ties go to the language first in the
-    alphabet. Clashing columns of ``docs`` are replaced.
+    """``docs`` with lang_pred, score (0 to 1, the winner's share of all corrected votes) and known_share.
+
+    known_share is the share of the text's n-grams that the winner uses. Unlike
+    score, it doesn't fall where several languages use the same n-grams. A text
+    that is null or has no letter is 'und' with score and known_share 0. If no
+    language was learnt, every text is 'und' with score 0, and known_share is 1
+    for texts with letters, as nothing speaks against them. Ties go to the
+    language first in the alphabet. Clashing columns of ``docs`` are replaced.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop("lang_pred", "score", "known_share")
     shared = docs.sparkSession.sparkContext.broadcast(table)  # of fixed size: 8 bytes for each slot
     bits = np.arange(len(languages), dtype=np.int64)
     false_positives = np.array([np.mean(table >> b & 1) ** PROBES for b in bits])
 
-    def decide(text: str | None) -> tuple[str, float]:
-        if not languages or text is None or not LETTER.search(text):
-            return UNDETERMINED, 0.0
+    def decide(text: str | None) -> tuple[str, float, float]:
+        if text is None or not LETTER.search(text):
+            return UNDETERMINED, 0.0, 0.0
+        if not languages:
+            return UNDETERMINED, 0.0, 1.0
         votes, n = np.zeros(len(languages)), 0
         for piece in _pieces(text):
             at = slots(gram_ids(piece))
@@ -129,13 +134,13 @@ def identify(docs: DataFrame, languages: list[str], table: np.ndarray) -> DataFr
             n += len(masks)
         votes = np.maximum(0, (votes - n * false_positives) / (1 - false_positives))
         best = int(votes.argmax())
-        return languages[best], float(votes[best] / votes.sum()) if votes.sum() else 0.0
+        return languages[best], float(votes[best] / votes.sum()) if votes.sum() else 0.0, float(votes[best] / max(n, 1))
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, known_share double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([decide(t) for t in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame([decide(t) for t in texts], columns=["lang_pred", "score", "known_share"])
 
-    return docs.withColumn("found", predict("text")).select(*docs.columns, "found.lang_pred", "found.score")
+    return docs.withColumn("found", predict("text")).select(*docs.columns, "found.*")
 
 
 def in_fold(folds: int, fold: int):
@@ -147,4 +152,4 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learnt from three quarters of those with a known one."""
     docs = documents(spark, data_dir).withColumn("held_out", in_fold(4, 2))
     languages, table = learn_languages(docs.where("not held_out"))
-    return identify(docs.select("doc_id", "text", "held_out"), languages, table).drop("text")
+    return identify(docs.select("doc_id", "text", "held_out"), languages, table).drop("text", "known_share")
