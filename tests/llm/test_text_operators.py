@@ -70,6 +70,12 @@ def test_benchmark_windows(spark, docs_of):
     assert by_id == {1: (24, 14, ["a"]), 2: (9, 0, []), 3: (3, 2, ["b"]), 4: (0, 0, []), 5: (2, 2, ["d"]), None: (14, 14, ["a"])}
 
 
+def test_benchmark_windows_in_greek_capitals(spark, docs_of):
+    item = "Α.Σ. ΟΔΟΣ'Α ΤΗΣ ΠΟΛΗΣ"
+    found = decontamination.contamination(docs_of([(1, f"x {item} y"), (2, "ΟΔΟΣ")]), spark.createDataFrame([("a", item)], "item_id string, text string"))
+    assert {r["doc_id"]: r["n_hit"] for r in found.collect()} == {1: 6, 2: 0}
+
+
 def test_no_benchmark_items(spark, docs_of):
     found = decontamination.contamination(docs_of([(1, "some words")]), spark.createDataFrame([], "item_id string, text string"))
     assert [(r["n_words"], r["contaminated"]) for r in found.collect()] == [(2, False)]

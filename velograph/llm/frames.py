@@ -31,9 +31,10 @@ def folded(text: Column) -> Column:
 
     Texts equal under ``ascii_lower`` are equal here too, and words stand at
     the same positions, so it serves to find candidates. Of characters beyond
-    ASCII, only the Kelvin sign becomes an ASCII letter.
+    ASCII, only the Kelvin sign becomes an ASCII letter. A final sigma becomes a
+    plain one: which of them a capital gives depends on the text around the word.
     """
-    return F.lower(F.coalesce(text, F.lit("")))
+    return F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("ς"), F.lit("σ"))
 
 
 def split_words(text: Column, separators: str) -> Column:
