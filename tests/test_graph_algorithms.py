@@ -14,6 +14,7 @@ from velograph.operators import paths as P
 from velograph.operators import pregel as PG
 from velograph.operators.ranking import pagerank
 from velograph.operators.triangles import triangle_counts
+from velograph.session import LoopFrames
 from velograph.sources import follower_lines as FL
 
 
@@ -203,3 +204,22 @@ def test_aggregate_messages(spark):
     e = spark.createDataFrame([("a", "b", 1.0), ("a", "c", 2.0), ("c", "b", 5.0)], "src string, dst string, w double")
     got = {r.id: r.msg for r in G.aggregate_messages(e, F.sum, to_dst=F.col("w")).collect()}
     assert got == {"b": 6.0, "c": 2.0}
+
+
+def test_component_plans_stay_small_over_many_rounds(spark, monkeypatch):
+    """Chains laid out so that rewiring takes many rounds; each round's plan reads one checkpoint."""
+    sizes = []
+    keep = LoopFrames.keep
+
+    def measured(self, name, df, *args, **kwargs):
+        sizes.append(len(df._jdf.queryExecution().optimizedPlan().toString()))
+        return keep(self, name, df, *args, **kwargs)
+
+    monkeypatch.setattr(LoopFrames, "keep", measured)
+    n = 3000
+    order = random.Random(4).sample(range(n), n)
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    found = C.weak_components(spark.range(n), edges)
+    assert {r["component"] for r in found.collect()} == {0}
+    assert len(sizes) >= 6 and max(sizes) < 20_000
+    assert len(found._jdf.queryExecution().optimizedPlan().toString()) < 20_000

@@ -60,9 +60,10 @@ def weak_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
     second does so for the smaller ones. Both keep the components as they are
     and bend long chains into stars, so rounds grow with the logarithm of the
     graph's size, not with its diameter. A hub's smallest neighbour is a
-    pre-aggregated minimum, so its edges never meet in one task.
+    pre-aggregated minimum, so its edges never meet in one task. A round reads
+    the edges several times, so each is a checkpoint: plans would multiply otherwise.
     """
-    loop = LoopFrames(ids.sparkSession, every=3)
+    loop = LoopFrames(ids.sparkSession, every=1)
     down = edges.where(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")
     )
@@ -71,7 +72,8 @@ def weak_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
     seen = None
     while loop.last_count and (loop.last_count, loop.last_metric) != seen:
         seen = (loop.last_count, loop.last_metric)
-        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        directions = F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))
+        both = links.select(F.inline(directions))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         larger = both.join(lowest, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
         larger = larger.distinct()

@@ -157,6 +157,31 @@ def station_vertices(trips: DataFrame, *, keep_blank_ids: bool = False) -> DataF
     )
 
 
+def station_summary(trips: DataFrame, lo=None, hi=None) -> DataFrame:
+    """Vertex attributes and degrees from one pass over the trips: id, name, lat, lng, in_count, out_count.
+
+    Attributes come from each station's earliest observation over all trips.
+    Degrees count the edges inside the closed window [lo, hi]; a station without
+    one is left out.
+    """
+    counted = is_station("start_station_id") & is_station("end_station_id")
+    if lo is not None:
+        counted = counted & (F.col("started_at") >= to_instant(lo))
+    if hi is not None:
+        counted = counted & (F.col("ended_at") <= to_instant(hi))
+
+    def end(order: int, side: str) -> Column:
+        first = F.struct("started_at", "ride_id", F.lit(order).alias("side_order"), *[F.col(f"{side}_{c}").alias(c) for c in ("station_name", "lat", "lng")])
+        arrival = counted if order else F.lit(False)
+        departure = F.lit(False) if order else counted
+        return F.struct(F.col(f"{side}_station_id").alias("id"), first.alias("first"), arrival.cast("int").alias("i"), departure.cast("int").alias("o"))
+
+    ends = trips.select(F.inline(F.array(end(0, "start"), end(1, "end")))).where(is_station("id"))
+    summed = ends.groupBy("id").agg(F.min("first").alias("first"), F.sum("i").alias("in_count"), F.sum("o").alias("out_count"))
+    counts = summed.where(F.col("in_count") + F.col("out_count") > 0)
+    return counts.select("id", F.col("first.station_name").alias("name"), "first.lat", "first.lng", "in_count", "out_count")
+
+
 def edge_endpoints(edges: DataFrame) -> DataFrame:
     """Distinct station ids at either end of an edge."""
     ends = edges.select(F.explode(F.array("src", "dst")).alias("id"))

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velograph.operators import trips as T
-from velograph.plans.common import DEFAULT_HI, DEFAULT_LO, TRIPS_CTE_SQL, load_shared_trips, load_trips
+from velograph.plans.common import DEFAULT_HI, DEFAULT_LO, TRIPS_CTE_SQL, load_trips
 
 
-def _window_degrees(spark: SparkSession, data_dir: str, lo, hi):
-    trips = load_shared_trips(spark, data_dir)
-    edges = T.graph_edges(trips)
-    return trips, T.trip_degrees(T.within_window(edges, lo, hi))
+def _window_summary(spark: SparkSession, data_dir: str, lo, hi) -> DataFrame:
+    trips = load_trips(spark, data_dir, T.EDGE_COLUMNS + T.OBSERVATION_COLUMNS)
+    return T.station_summary(trips, lo, hi).select("id", "name", "in_count", "out_count")
 
 
 def trip_degrees(spark: SparkSession, data_dir: str, lo=DEFAULT_LO, hi=DEFAULT_HI) -> DataFrame:
@@ -21,22 +20,16 @@ def trip_degrees(spark: SparkSession, data_dir: str, lo=DEFAULT_LO, hi=DEFAULT_H
     return T.trip_degrees(T.within_window(edges, lo, hi)).select("id", "in_count", "out_count")
 
 
-def _ranked(trips, degrees, metric: str, k: int) -> DataFrame:
-    best = T.top_k(degrees, metric, k)
-    names = T.station_vertices(trips).select("id", "name")
-    return best.join(names, "id", "left")
-
-
 def top_outgoing(spark: SparkSession, data_dir: str, lo=DEFAULT_LO, hi=DEFAULT_HI, k: int = 10) -> DataFrame:
     """The k stations with most departures in the window, ties by id, with names."""
-    trips, degrees = _window_degrees(spark, data_dir, lo, hi)
-    return _ranked(trips, degrees, "out_count", k).select("rank", "id", "name", "out_count", "in_count")
+    best = T.top_k(_window_summary(spark, data_dir, lo, hi), "out_count", k)
+    return best.select("rank", "id", "name", "out_count", "in_count")
 
 
 def top_incoming(spark: SparkSession, data_dir: str, lo=DEFAULT_LO, hi=DEFAULT_HI, k: int = 10) -> DataFrame:
     """The k stations with most arrivals in the window, ties by id, reporting the arrival count."""
-    trips, degrees = _window_degrees(spark, data_dir, lo, hi)
-    return _ranked(trips, degrees, "in_count", k).select("rank", "id", "name", "in_count", "out_count")
+    best = T.top_k(_window_summary(spark, data_dir, lo, hi), "in_count", k)
+    return best.select("rank", "id", "name", "in_count", "out_count")
 
 
 def busiest_stations_report(
@@ -44,14 +37,12 @@ def busiest_stations_report(
 ) -> DataFrame:
     """Both rankings in one table: ranking ('out' or 'in'), rank, id, name, in_count, out_count.
 
-    The degree table is computed once and feeds both top-k branches.
+    Both top-k branches read the same shuffled station sums.
     """
-    trips, degrees = _window_degrees(spark, data_dir, lo, hi)
-    out_rank = T.top_k(degrees, "out_count", k).withColumn("ranking", F.lit("out"))
-    in_rank = T.top_k(degrees, "in_count", k).withColumn("ranking", F.lit("in"))
-    names = T.station_vertices(trips).select("id", "name")
-    both = out_rank.unionByName(in_rank).join(names, "id", "left")
-    return both.select("ranking", "rank", "id", "name", "in_count", "out_count")
+    summary = _window_summary(spark, data_dir, lo, hi)
+    out_rank = T.top_k(summary, "out_count", k).withColumn("ranking", F.lit("out"))
+    in_rank = T.top_k(summary, "in_count", k).withColumn("ranking", F.lit("in"))
+    return out_rank.unionByName(in_rank).select("ranking", "rank", "id", "name", "in_count", "out_count")
 
 
 _WINDOW_SQL = (

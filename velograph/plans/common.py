@@ -3,7 +3,6 @@ and the reference SQL fragments that state the trip rules for DuckDB tests."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +18,13 @@ def load_trips(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     return T.current_trips(rides(spark, data_dir), columns)
 
 
-def load_shared_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips for jobs that read them more than once: cleaning the feed, the largest shuffle, happens one time."""
-    return load_trips(spark, data_dir, T.EDGE_COLUMNS + T.OBSERVATION_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def load_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Edges and station vertices (attributes of every observed station) from one trip scan."""
-    trips = load_shared_trips(spark, data_dir)
+    """Edges and station vertices (attributes of every observed station).
+
+    Each side reads the feed itself, with only the columns that it needs. No
+    copy of the trips outlives a query, so every call sees the files there are.
+    """
+    trips = load_trips(spark, data_dir, T.EDGE_COLUMNS + T.OBSERVATION_COLUMNS)
     return T.graph_edges(trips), T.station_vertices(trips)
 
 

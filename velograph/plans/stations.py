@@ -18,7 +18,6 @@ from velograph.plans.common import (
     busiest_origin_frame,
     haversine_sql,
     load_graph,
-    load_shared_trips,
     load_trips,
 )
 from velograph.session import scratch_path
@@ -305,22 +304,16 @@ def graph_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     Degrees count every edge (parallel edges and self-loops included); the
     matching edge table is ``trip_edges`` restricted to non-empty ids.
     """
-    trips = load_shared_trips(spark, data_dir)
-    edges = T.graph_edges(trips)
-    degrees = T.trip_degrees(edges)
-    vertices = T.station_vertices(trips).select("id", "name", "lat", "lng")
-    return vertices.join(degrees, "id").select(
+    trips = load_trips(spark, data_dir, T.EDGE_COLUMNS + T.OBSERVATION_COLUMNS)
+    return T.station_summary(trips).select(
         "id", "name", "lat", "lng", F.col("in_count").alias("in_degree"), F.col("out_count").alias("out_degree")
     )
 
 
 def label_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-station arrivals and departures over all trips, with ids resolved to station names."""
-    trips = load_shared_trips(spark, data_dir)
-    degrees = T.trip_degrees(T.graph_edges(trips))
-    return degrees.join(T.station_vertices(trips).select("id", "name"), "id", "left").select(
-        "id", "name", "in_count", "out_count"
-    )
+    trips = load_trips(spark, data_dir, T.EDGE_COLUMNS + T.OBSERVATION_COLUMNS)
+    return T.station_summary(trips).select("id", "name", "in_count", "out_count")
 
 
 # Reference SQL (DuckDB): vertex table with degrees.
