@@ -40,12 +40,13 @@ def _hash_piece(data: np.ndarray) -> np.ndarray:
     return mixed((sums[ends] - sums[starts]) * shrink[starts])
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash of each word of a text, in order; words are runs without ASCII white space, A-Z lower-cased.
+def word_hashes(text: str | None, fold: bool = True) -> np.ndarray:
+    """A 64-bit hash of each word of a text, in order; words are runs without ASCII white space, A-Z lower-cased unless ``fold`` is off.
 
     Long texts are hashed in pieces cut between words, so memory follows the number of words.
     """
-    data = (text or "").encode("utf-8", "surrogatepass").lower()
+    data = (text or "").encode("utf-8", "surrogatepass")
+    data = data.lower() if fold else data
     pieces, at = [], 0
     while len(data) - at > PIECE_BYTES:
         cut = max(data.rfind(s, at, at + PIECE_BYTES) for s in (b" ", b"\n"))
@@ -59,6 +60,14 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.concatenate(pieces) if pieces else np.empty(0, dtype=np.uint64)
 
 
+def range_hasher(words: np.ndarray):
+    """A function of starts and ends: a 64-bit hash of the words of each range, equal for equal words wherever they stand."""
+    grow, shrink = _powers(1 << max(20, len(words).bit_length()))
+    sums = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum((words | np.uint64(1)) * grow[: len(words)], out=sums[1:])
+    return lambda starts, ends: mixed((sums[ends] - sums[starts]) * shrink[starts])
+
+
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``size`` words; a shorter text is one shingle, an empty one has none."""
     words = word_hashes(text)
