@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from velograph.llm.frames import documents, saved
 from velograph.llm.text_hashes import range_hasher, word_hashes
 
-SHORTEST_PART = 5
+# In a large corpus shorter parts are often repeated by chance.
+SHORTEST_PART = 8
 # Words handled at a time while a task looks for runs.
 CHUNK_WORDS = 1 << 19
 # Broadcast the spans to remove up to this size, as measured; larger ones are joined by shuffling.
@@ -168,11 +169,11 @@ def _document(docs: DataFrame) -> list:
 def _leading(found: DataFrame) -> DataFrame:
     """For each piece its runs that are the corpus's first of their kind: start, and open = 1 if others differ around the same part."""
     flat = found.select(*PIECE, F.inline(F.arrays_zip("starts", "parts", "covered")))
-    place = F.struct(*DOCUMENT, (F.col("at") + F.col("starts")).alias("word"), "at", "starts")
+    place = F.struct(*DOCUMENT, (F.col("at") + F.col("starts")).alias("word"), "at")
     firsts = flat.repartition("parts").groupBy("parts", "covered").agg(F.min(place).alias("p"))
     around = Window.partitionBy("parts").orderBy("covered")
     differ = F.lag("covered").over(around).isNotNull() | F.lead("covered").over(around).isNotNull()
-    rows = firsts.select(*[f"p.{c}" for c in PIECE], F.struct(F.col("p.starts").alias("start"), differ.cast("int").alias("open")).alias("run"))
+    rows = firsts.select(*[f"p.{c}" for c in PIECE], F.struct((F.col("p.word") - F.col("p.at")).alias("start"), differ.cast("int").alias("open")).alias("run"))
     return rows.groupBy(*PIECE).agg(F.collect_list("run").alias("leading"))
 
 
