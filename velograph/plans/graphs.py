@@ -11,6 +11,7 @@ from velograph.operators import components as C
 from velograph.operators import graph as G
 from velograph.operators import pregel as PG
 from velograph.operators import trips as T
+from velograph.operators.cores import core_numbers
 from velograph.operators.paths import distance_pairs
 from velograph.operators.ranking import pagerank
 from velograph.operators.triangles import triangle_counts
@@ -285,3 +286,9 @@ SELECT id, max(d) AS longest_ride_s FROM (
   SELECT src AS id, (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS d FROM edges
   UNION ALL SELECT dst, (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 FROM edges) GROUP BY id"""
 )
+
+
+def follower_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each user lies in the follower graph: id and core number (0 for users without a link to others)."""
+    edges = load_follow_edges(spark, data_dir)
+    return core_numbers(FL.follower_vertices(load_users(spark, data_dir), edges).select("id"), edges)
