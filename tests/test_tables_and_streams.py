@@ -11,7 +11,7 @@ from velograph.plans.ingest import TripLogLoader
 from velograph.sources import trip_lines as TL
 from velograph.sources.tables import ride_lines, rides
 from velograph.streaming import feeds
-from velograph.streaming.tables import RideTable
+from velograph.streaming.tables import current_rides, merge_rides, read_batches
 
 
 def _fresh(name):
@@ -19,27 +19,16 @@ def _fresh(name):
 
 
 def test_ride_table_is_order_free_and_idempotent(spark, sf001):
-    feed = rides(spark, sf001).select(*RIDE_COLUMNS)
-    want = normalise(latest_deliveries(feed, RIDE_COLUMNS).select(*RIDE_COLUMNS).collect())
-    parts = feed.randomSplit([0.3, 0.3, 0.4], seed=7)
-    table = RideTable(spark, _fresh("ride-table"), feed.schema)
-    ids = [table.merge(p) for p in reversed(parts)]
-    table.merge(parts[0], batch_id=ids[-1])  # a replay of the same batch
-    table.merge(parts[1])  # the same rows merged again as a new batch
-    assert normalise(table.current().collect()) == want
-    table.compact()
-    table.merge(parts[1])
-    assert normalise(table.current().collect()) == want
-
-
-def test_stream_batches_after_compaction_are_kept(spark, sf001):
     feed = rides(spark, sf001)
-    parts = feed.randomSplit([1.0] * 4, seed=8)
-    table = RideTable(spark, _fresh("compacted"), feed.schema)
-    for batch, part in enumerate(parts):
-        table.merge(part, batch_id=batch)
-        table.compact()
-    assert normalise(table.current().collect()) == normalise(latest_deliveries(feed, feed.columns).select(*feed.columns).collect())
+    want = normalise(latest_deliveries(feed, RIDE_COLUMNS).select(*RIDE_COLUMNS).collect())
+    parts, path = feed.randomSplit([0.3, 0.3, 0.4], seed=7), _fresh("ride-table")
+    for batch, part in enumerate(reversed(parts)):
+        merge_rides(part, path, batch)
+    merge_rides(parts[2], path, 0)  # a replay of the same batch
+    assert current_rides(spark, path, feed.schema).count() == len(want)
+    assert read_batches(spark, path, feed.schema).count() == sum(p.select("ride_id").distinct().count() for p in parts)
+    merge_rides(parts[1], path)  # the same rows merged again as a new batch
+    assert normalise(current_rides(spark, path, feed.schema).collect()) == want
 
 
 def test_trip_log_load_resumes_without_duplicates(spark, sf001):
@@ -63,16 +52,15 @@ def test_ride_upsert_stream_survives_restart(spark, sf001):
     table_dir = os.path.join(data_dir, "rides.parquet")
     parts = feed.randomSplit([1.0, 1.0, 1.0, 1.0], seed=5)
     target = _fresh("upsert-stream")
-    job = feeds.RideUpsertStream(spark, target)
     # First run sees two files, the restart sees all four.
     for p in parts[:2]:
         p.coalesce(1).write.mode("append").parquet(table_dir)
-    job.run(feeds.table_stream(spark, data_dir, "rides"))
+    feeds.stream_ride_upsert(spark, data_dir, target)
     for p in parts[2:]:
         p.coalesce(1).write.mode("append").parquet(table_dir)
-    table = job.run(feeds.table_stream(spark, data_dir, "rides"))
+    table = feeds.stream_ride_upsert(spark, data_dir, target)
     want = normalise(latest_deliveries(feed, RIDE_COLUMNS).select(*RIDE_COLUMNS).collect())
-    assert normalise(table.current().collect()) == want
+    assert normalise(table.collect()) == want
 
 
 def test_stream_load_appends_each_delivery_once(spark, sf001):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from velograph.operators.trips import RIDE_COLUMNS
 from velograph.session import scratch_path
 from velograph.sources.tables import rides
-from velograph.streaming.tables import RideTable
+from velograph.streaming.tables import current_rides, merge_rides
 
 
 def ride_feed_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -16,10 +16,9 @@ def ride_feed_upsert(spark: SparkSession, data_dir: str, target: str | None = No
     Running it again on the same target, or merging the feed split into
     batches in any order, leaves the same table.
     """
-    feed = rides(spark, data_dir).select(*RIDE_COLUMNS)
-    table = RideTable(spark, target or scratch_path(spark, "ride-table"), feed.schema)
-    table.merge(feed)
-    return table.current()
+    feed, table = rides(spark, data_dir), target or scratch_path(spark, "ride-table")
+    merge_rides(feed, table)
+    return current_rides(spark, table, feed.schema)
 
 
 _RIDE_COLS_SQL = ", ".join(RIDE_COLUMNS)

@@ -2,10 +2,10 @@
 
 Every job reads its source with ``readStream`` (files are picked up as they
 arrive; ``files_per_trigger`` bounds a micro-batch), keeps its progress in a
-checkpoint folder under the job's target, and writes through an exactly-once
-sink: either Spark's file sink, or ``foreachBatch`` into a ``BatchLog`` whose
-writes are keyed by the micro-batch id. Stopping a job at any point and
-starting it again with the same target neither loses nor repeats rows.
+checkpoint folder under the job's target, and writes each micro-batch exactly
+once: through Spark's file sink, or as a partition of its own. Stopping a job at
+any point and starting it again with the same target neither loses nor repeats
+rows.
 
 Each job function runs the stream until it has caught up with the files
 present (``availableNow``) and returns the resulting table as a DataFrame.
@@ -13,15 +13,19 @@ present (``availableNow``) and returns the resulting table as a DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from velograph.functions.instants import duration_seconds, hour_start
 from velograph.operators.trips import RIDE_COLUMNS, is_station
 from velograph.session import is_directory, scratch_path
 from velograph.sources import trip_lines as TL
 from velograph.sources.tables import read_table
-from velograph.streaming.tables import BatchLog, RideTable
+from velograph.streaming.tables import current_rides, merge_rides, read_batches, write_batch
 
 # Rows delivered more than this long after their ride ended are late.
 LATE_AFTER_S = 3600
@@ -49,30 +53,15 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-class RideUpsertStream:
-    """Keeps ``<target>/table``, the current version of every trip, up to date from the feed."""
-
-    def __init__(self, spark: SparkSession, target: str):
-        self.spark = spark
-        self.target = target.rstrip("/")
-
-    def table(self, schema) -> RideTable:
-        return RideTable(self.spark, f"{self.target}/table", schema)
-
-    def run(self, source: DataFrame) -> RideTable:
-        table = self.table(source.select(*RIDE_COLUMNS).schema)
-        writer = source.writeStream.foreachBatch(lambda df, batch_id: table.merge(df, batch_id))
-        _run(writer, f"{self.target}/_checkpoint")
-        return table
+def stream_ride_upsert(spark: SparkSession, data_dir: str, target: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+    """Streams the feed into a table of rides; each ride's latest delivery is its current version."""
+    target = (target or scratch_path(spark, "ride-upsert-stream")).rstrip("/")
+    source = table_stream(spark, data_dir, "rides", files_per_trigger)
+    _run(source.writeStream.foreachBatch(lambda rows, batch_id: merge_rides(rows, f"{target}/table", batch_id)), f"{target}/_checkpoint")
+    return current_rides(spark, f"{target}/table", source.schema)
 
 
-def stream_ride_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Streams the feed into a table keyed by ride_id holding each trip's latest delivery."""
-    job = RideUpsertStream(spark, target or scratch_path(spark, "ride-upsert-stream"))
-    return job.run(table_stream(spark, data_dir, "rides")).current()
-
-
-def ride_feed_stream_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def ride_feed_stream_load(spark: SparkSession, data_dir: str, target: str | None = None, files_per_trigger: int = 1) -> DataFrame:
     """Appends every distinct delivery (ride_id, received_at) of the feed once to a parquet table.
 
     De-duplication is stateful across micro-batches and has no watermark: a
@@ -81,7 +70,7 @@ def ride_feed_stream_load(spark: SparkSession, data_dir: str, target: str | None
     commit log makes the appends exactly-once.
     """
     target = (target or scratch_path(spark, "ride-feed-load")).rstrip("/")
-    stream = table_stream(spark, data_dir, "rides").dropDuplicates(["ride_id", "received_at"])
+    stream = table_stream(spark, data_dir, "rides", files_per_trigger).dropDuplicates(["ride_id", "received_at"])
     writer = stream.writeStream.format("parquet").option("path", f"{target}/table").outputMode("append")
     _run(writer, f"{target}/_checkpoint")
     return spark.read.parquet(f"{target}/table").select(*RIDE_COLUMNS)
@@ -90,43 +79,135 @@ def ride_feed_stream_load(spark: SparkSession, data_dir: str, target: str | None
 def counted_departures(rows: DataFrame) -> DataFrame:
     """Distinct (id, hour, ride_id) of rows delivered within the allowance after their hour ends."""
     hour = hour_start("started_at")
-    deadline = hour + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {HOUR_ALLOWANCE}")
-    ok = F.col("started_at").isNotNull() & is_station("start_station_id") & (F.col("received_at") <= deadline)
+    ok = F.col("started_at").isNotNull() & is_station("start_station_id") & (F.col("received_at") <= _deadline(hour))
     return rows.where(ok).select(F.col("start_station_id").alias("id"), hour.alias("hour"), "ride_id").distinct()
 
 
-def stream_hourly_departures(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Departures per station and hour from the feed, dropping rows delivered after the hour's allowance.
+def _deadline(hour):
+    return hour + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {HOUR_ALLOWANCE}")
+
 
-    Each micro-batch logs its distinct (station, hour, ride) triples; the
-    counts are distinct rides per (station, hour) over the log, so a ride
-    delivered in several batches counts once.
+class HourlyDepartures:
+    """Counts departures per station and hour, and emits an hour's counts once its allowance has passed.
+
+    Time is the feed's own: the latest ``received_at`` read so far. Rides that
+    count are kept in ``<target>/rides`` and emitted counts in
+    ``<target>/counts``, a partition for each micro-batch. If a ride that counts
+    is read after its hour was emitted, that station's hour is emitted again.
     """
-    target = (target or scratch_path(spark, "hourly-departures")).rstrip("/")
-    log = BatchLog(spark, f"{target}/log", "id string, hour timestamp_ntz, ride_id string")
-    source = table_stream(spark, data_dir, "rides")
-    writer = source.writeStream.foreachBatch(lambda df, batch_id: log.write(counted_departures(df), batch_id))
-    _run(writer, f"{target}/_checkpoint")
-    rows = log.read().select("id", "hour", "ride_id").distinct()
-    return rows.groupBy("id", "hour").agg(F.count(F.lit(1)).alias("departures"))
 
+    RIDES = "id string, hour timestamp_ntz, ride_id string"
+    CLOCK = "now timestamp_ntz"
+    COUNTS = "id string, hour timestamp_ntz, departures bigint"
 
-def station_totals(current: DataFrame) -> DataFrame:
-    """Departures, arrivals and net per station over current trips (a round trip counts once each way)."""
-    ends = F.array(
-        F.struct(F.col("start_station_id").alias("id"), F.lit(1).alias("d"), F.lit(0).alias("a")),
-        F.struct(F.col("end_station_id").alias("id"), F.lit(0).alias("d"), F.lit(1).alias("a")),
-    )
-    per = current.select(F.inline(ends)).where(is_station("id")).groupBy("id").agg(
-        F.sum("d").cast("bigint").alias("departures"), F.sum("a").cast("bigint").alias("arrivals")
-    )
-    return per.withColumn("net", F.col("arrivals") - F.col("departures"))
+    def __init__(self, spark: SparkSession, target: str):
+        self.spark, self.target = spark, target.rstrip("/")
+
+    def _table(self, name: str, schema: str) -> DataFrame:
+        return read_batches(self.spark, f"{self.target}/{name}", schema)
+
+    def _feed_time(self, last_batch: int):
+        """The feed's time after a batch, as a column."""
+        now = self._table("clock", self.CLOCK).where(F.col("batch_id") <= last_batch).agg(F.max("now").cast("string")).first()[0]
+        return F.lit(now).cast("timestamp_ntz")
+
+    def _emit(self, hours: DataFrame, emission: int) -> None:
+        counts = hours.groupBy("id", "hour").agg(F.count_distinct("ride_id").alias("departures"))
+        write_batch(counts, f"{self.target}/counts", emission)
+
+    def batch(self, rows: DataFrame, batch_id: int) -> None:
+        write_batch(counted_departures(rows), f"{self.target}/rides", batch_id)
+        write_batch(rows.agg(F.max("received_at").alias("now")).where("now is not null"), f"{self.target}/clock", batch_id)
+        before, now = self._feed_time(batch_id - 1), self._feed_time(batch_id)
+        rides, closes = self._table("rides", self.RIDES), _deadline(F.col("hour"))
+        closed = rides.where(closes < now)
+        just_closed = before.isNull() | (closes >= before)
+        late = closed.where((F.col("batch_id") == batch_id) & ~just_closed).select("id", "hour").distinct()
+        again = closed.where(~just_closed).join(late, ["id", "hour"], "left_semi")
+        self._emit(closed.where(just_closed).unionByName(again), 2 * batch_id)
+
+    def end(self) -> None:
+        """Emit the hours that are still open."""
+        last = self._table("clock", self.CLOCK).agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            self._emit(self._table("rides", self.RIDES).where(_deadline(F.col("hour")) >= self._feed_time(last)), 2 * last + 1)
+
+    def emitted(self) -> DataFrame:
+        """Every emission: id, hour, departures, and batch_id, greater for later ones."""
+        return self._table("counts", self.COUNTS)
+
+    def run(self, source: DataFrame) -> None:
+        _run(source.writeStream.foreachBatch(self.batch), f"{self.target}/_checkpoint")
+
+
+def stream_hourly_departures(spark: SparkSession, data_dir: str, target: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+    """Departures per station and hour from the feed, without rides delivered after the hour's allowance.
+
+    Closed hours are emitted while the stream runs, open ones when it has caught
+    up. The last counts emitted for an hour stand.
+    """
+    job = HourlyDepartures(spark, target or scratch_path(spark, "hourly-departures"))
+    job.run(table_stream(spark, data_dir, "rides", files_per_trigger))
+    job.end()
+    return job.emitted().groupBy("id", "hour").agg(F.max_by("departures", "batch_id").alias("departures"))
 
 
-def stream_station_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Running departure, arrival and net totals per station following trip corrections."""
-    job = RideUpsertStream(spark, target or scratch_path(spark, "station-totals"))
-    return station_totals(job.run(table_stream(spark, data_dir, "rides")).current())
+VERSION = "received long, start string, end string"
+CHANGES = "id string, departures long, arrivals long"
+
+
+def _ride_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """For applyInPandasWithState: what a ride's newest version adds to its stations, and the version before it takes away."""
+    old = state.get if state.exists else None
+    new = old
+    for rows in batches:
+        for version in rows[["received", "start", "end"]].itertuples(index=False, name=None):
+            if new is None or version[0] > new[0]:
+                new = version
+    if new != old:
+        state.update(new)
+        changes = [(v[1], n, 0) for v, n in ((old, -1), (new, 1)) if v] + [(v[2], 0, n) for v, n in ((old, -1), (new, 1)) if v]
+        yield pd.DataFrame(changes, columns=["id", "departures", "arrivals"])
+
+
+class StationTotals:
+    """Keeps departures and arrivals per station in ``<target>/totals``, a partition for each micro-batch.
+
+    The stream's state holds each ride's current version. A correction takes the
+    old version's stations back and adds the new one's. Only stations, not rides,
+    are read and written again in a batch.
+    """
+
+    TOTALS = CHANGES
+
+    def __init__(self, spark: SparkSession, target: str):
+        self.spark, self.target = spark, target.rstrip("/")
+
+    def totals(self, before: int | None = None) -> DataFrame:
+        """The totals after the last batch, or after the last one before ``before``."""
+        table = read_batches(self.spark, f"{self.target}/totals", self.TOTALS)
+        table = table if before is None else table.where(F.col("batch_id") < before)
+        last = table.agg(F.max("batch_id")).first()[0]
+        return table.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+
+    def batch(self, changes: DataFrame, batch_id: int) -> None:
+        both = self.totals(batch_id).unionByName(changes.where(is_station("id")))
+        summed = both.groupBy("id").agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
+        write_batch(summed, f"{self.target}/totals", batch_id)
+
+    def run(self, source: DataFrame) -> None:
+        received = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', received_at)").alias("received")
+        versions = source.select("ride_id", received, F.col("start_station_id").alias("start"), F.col("end_station_id").alias("end"))
+        changes = versions.groupBy("ride_id").applyInPandasWithState(_ride_changes, CHANGES, VERSION, "append", GroupStateTimeout.NoTimeout)
+        _run(changes.writeStream.foreachBatch(self.batch), f"{self.target}/_checkpoint")
+
+
+def stream_station_totals(spark: SparkSession, data_dir: str, target: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+    """Running departure, arrival and net totals per station, following trip corrections."""
+    job = StationTotals(spark, target or scratch_path(spark, "station-totals"))
+    job.run(table_stream(spark, data_dir, "rides", files_per_trigger))
+    totals = job.totals().where("departures <> 0 or arrivals <> 0")
+    return totals.select("id", "departures", "arrivals", (F.col("arrivals") - F.col("departures")).alias("net"))
 
 
 def late_rows(rows: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataFrame:
@@ -136,41 +217,29 @@ def late_rows(rows: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataFrame:
     return out.where(F.col("lateness_s") > late_after_s).dropDuplicates(["ride_id", "received_at"])
 
 
-def stream_late_rides(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_late_rides(spark: SparkSession, data_dir: str, target: str | None = None, files_per_trigger: int = 1) -> DataFrame:
     """Alerts for rows delivered over an hour after their ride ended (or started, if no end)."""
     target = (target or scratch_path(spark, "late-rides")).rstrip("/")
-    log = BatchLog(spark, f"{target}/alerts", "ride_id string, received_at timestamp_ntz, reference_time timestamp_ntz, lateness_s double")
-    writer = table_stream(spark, data_dir, "rides").writeStream.foreachBatch(
-        lambda df, batch_id: log.write(late_rows(df), batch_id)
+    alerts = "ride_id string, received_at timestamp_ntz, reference_time timestamp_ntz, lateness_s double"
+    writer = table_stream(spark, data_dir, "rides", files_per_trigger).writeStream.foreachBatch(
+        lambda rows, batch_id: write_batch(late_rows(rows), f"{target}/alerts", batch_id)
     )
     _run(writer, f"{target}/_checkpoint")
-    return log.read().select("ride_id", "received_at", "reference_time", "lateness_s").dropDuplicates(["ride_id", "received_at"])
+    return read_batches(spark, f"{target}/alerts", alerts).drop("batch_id").dropDuplicates(["ride_id", "received_at"])
 
 
-class TripLineIngest:
-    """Streams export lines into ``<target>/trips`` and ``<target>/quarantine`` exactly once."""
+def stream_trip_log_ingest(spark: SparkSession, data_dir: str, target: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+    """Typed trips from export lines as they arrive, in ``<target>/trips``; rejected lines go to ``<target>/quarantine``."""
+    target = (target or scratch_path(spark, "trip-line-stream")).rstrip("/")
 
-    def __init__(self, spark: SparkSession, target: str):
-        self.spark = spark
-        self.target = target.rstrip("/")
-        self.trips = BatchLog(spark, f"{self.target}/trips", TL.TRIP_SCHEMA)
-        self.quarantine = BatchLog(spark, f"{self.target}/quarantine", "file_name string, line_no bigint, line string, reason string")
-
-    def _batch(self, df: DataFrame, batch_id: int) -> None:
-        judged = TL.judged_lines(df).persist()
-        self.trips.write(judged.where(F.col("reason").isNull()).select(*TL.TRIP_SCHEMA.fieldNames()), batch_id)
-        self.quarantine.write(judged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"), batch_id)
+    def batch(lines: DataFrame, batch_id: int) -> None:
+        judged = TL.judged_lines(lines).persist()
+        write_batch(judged.where("reason is null").select(*TL.TRIP_SCHEMA.fieldNames()), f"{target}/trips", batch_id)
+        write_batch(judged.where("reason is not null").select("file_name", "line_no", "line", "reason"), f"{target}/quarantine", batch_id)
         judged.unpersist()
 
-    def run(self, source: DataFrame) -> None:
-        _run(source.writeStream.foreachBatch(self._batch), f"{self.target}/_checkpoint")
-
-
-def stream_trip_log_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Typed trips from export lines as they arrive; rejected lines go to the quarantine."""
-    job = TripLineIngest(spark, target or scratch_path(spark, "trip-line-stream"))
-    job.run(table_stream(spark, data_dir, "ride_lines"))
-    return job.trips.read().select(*TL.TRIP_SCHEMA.fieldNames())
+    _run(table_stream(spark, data_dir, "ride_lines", files_per_trigger).writeStream.foreachBatch(batch), f"{target}/_checkpoint")
+    return read_batches(spark, f"{target}/trips", TL.TRIP_SCHEMA).drop("batch_id")
 
 
 _RIDE_COLS_SQL = ", ".join(RIDE_COLUMNS)
