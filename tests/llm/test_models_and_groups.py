@@ -123,6 +123,34 @@ def test_page_without_article_tag(spark):
     assert found[3] == "T3\nP3&0 q\nP3&1 q\nP3&2 q" and found[5] == found[6] == ""
 
 
+def test_pages_of_a_host_are_told_apart_by_comparison(spark):
+    """No tag or name tells the article here, and the menu has more blocks than any article."""
+    menu = '<div class="q1">' + "".join(f"<p>Menu {i}</p>" for i in range(9)) + "</div>"
+    page = lambda n: f'<body>{menu}<div class="q2"><h1>Title {n}</h1><p>First {n}</p><p>Second {n}</p><p>All rights reserved</p></div></body>'
+    rows = [(i, f"https://made-up.example/{i}", page(i)) for i in range(6)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in page_text.extract_text(pages).collect()}
+    assert found == {i: f"Title {i}\nFirst {i}\nSecond {i}" for i in range(6)}
+    alone = page_text.article_place(page_text.Element("html", page_text.fold(page_text.parse(page(1))[0].children)))
+    assert page_text.read_page(page(1), *alone) != found[1]
+
+
+def test_an_articles_own_header_and_notices_stay():
+    page = '<header><h2>Site</h2></header><article><header><h1>Title</h1><a>Log in</a></header><p class="press-notice">For the press.</p><p class="notice">Old browser!</p><div class="comment-list">Me too</div></article>'
+    assert page_text.read_page(page, {"article"}) == "Title\nFor the press."
+
+
+def test_numbers_are_no_language_and_a_hundred_languages_fit(spark, docs_of):
+    """Every made-up language has words of its own, and all share one."""
+    words = lambda i: " ".join(f"{a}{chr(97 + i % 26)}{chr(97 + i // 26)}{b}" for a in "bcdfg" for b in "klmnp")
+    samples = spark.createDataFrame([(f"l{i:03d}", f"{words(i)} common") for i in range(100)], "lang string, text string")
+    found = languages.identify(docs_of([(i, words(i)) for i in range(100)] + [(100, "½ ²"), (101, "١٢ _"), (102, None)]), *languages.learn_languages(samples))
+    assert {r["doc_id"]: r["lang_pred"] for r in found.collect()} == {i: f"l{i:03d}" for i in range(100)} | {100: "und", 101: "und", 102: "und"}
+    known, table = languages.learn_languages(samples)
+    common = np.bitwise_and.reduce(table[languages.slots(languages.gram_ids("common"))])
+    assert all((common[:, i // 63] >> i % 63 & 1).all() for i in range(len(known)))
+
+
 def test_parity_bitmaps_never_differ_more_than_their_sets():
     draw = np.random.default_rng(5)
     for size in (1, 40, 3000):

@@ -53,12 +53,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, row_bytes: int, max_bytes: int = 32 << 20) -> DataFrame:
-    """Mark a saved table for broadcast if its rows, of at most ``row_bytes`` each, fit in ``max_bytes``.
+def broadcast_if_small(df: DataFrame, row_bytes: int | Column, max_bytes: int = 32 << 20) -> DataFrame:
+    """Mark a saved table for broadcast if its rows fit in ``max_bytes``.
 
-    A larger table is returned unmarked, and its joins shuffle.
+    ``row_bytes`` is the size of each row, or the most that one can have. A
+    larger table is returned unmarked, and its joins shuffle.
     """
-    return F.broadcast(df) if df.count() * row_bytes <= max_bytes else df
+    size = df.agg(F.sum(F.lit(row_bytes) if isinstance(row_bytes, int) else row_bytes)).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def covered_length(intervals: Column) -> Column:

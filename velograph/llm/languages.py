@@ -1,14 +1,14 @@
 """Language identification with a bit-sliced Bloom filter over byte n-grams.
 
-The filter is one table of bit masks with a bit for each language. An n-gram
+The filter is one table of bit masks with a bit for each language, in as many
+64-bit words as that takes. An n-gram
 hashes to a few slots, and the bits set in all of them name every language that
 uses the n-gram. A document's n-grams vote with those masks; each language's
 count is corrected for the share of false positives its filter gives, and the
 largest corrected count decides.
 
-A language's filter holds the n-grams that make up at least one part in
-``RARE_SHARE`` of its text, so no more than that many, and that are not several
-times more common in another language.
+A language's filter holds every n-gram that makes up at least one part in
+``RARE_SHARE`` of its text, so no more than that many.
 """
 
 from __future__ import annotations
@@ -28,12 +28,9 @@ GRAM_BYTES = 4
 SLOTS = 1 << 20
 PROBES = 3
 RARE_SHARE = 50_000
-# An n-gram this many times more common elsewhere doesn't speak for a language.
-FOREIGN_RATIO = 4
-MAX_LANGUAGES = 63
+WORD_BITS = 63
 UNDETERMINED = "und"
 PIECE_CHARS = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -78,31 +75,28 @@ def learn_languages(samples: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and their filter from ``samples`` (text, lang); rows without either are skipped.
 
     Every sample text is counted whole. The driver receives the filter's used
-    slots, at most ``SLOTS`` of them, and the list of languages.
+    slots, at most ``SLOTS`` of them for 63 languages, and the list of languages.
     """
     known = samples.select("lang", "text").where("lang is not null and text is not null")
     counts = known.mapInPandas(_count_grams, "lang string, gram long, n long")
     counts = saved(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language-grams")
-    totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).orderBy("lang").limit(MAX_LANGUAGES + 1).collect()}
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"at most {MAX_LANGUAGES} languages fit in a mask")
+    totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).orderBy("lang").collect()}
+    table = np.zeros((SLOTS, 1 + len(totals) // WORD_BITS), dtype=np.int64)
     if not totals:
-        return [], np.zeros(SLOTS, dtype=np.int64)
-    total = F.coalesce(*[F.when(F.col("lang") == lang, n) for lang, n in totals.items()])
-    bit = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(1 << i).cast("long")) for i, lang in enumerate(totals)])
-    shares = counts.select("gram", bit.alias("bit"), (F.col("n") / total).alias("share")).where(F.col("share") * RARE_SHARE >= 1)
-    by_gram = shares.groupBy("gram").agg(F.max("share").alias("most"), F.collect_list(F.struct("bit", "share")).alias("of"))
-    masks = by_gram.select("gram", F.explode("of").alias("o"), "most").where(F.col("o.share") * FOREIGN_RATIO >= F.col("most"))
+        return [], table
+    places = [(lang, n, i // WORD_BITS, 1 << i % WORD_BITS) for i, (lang, n) in enumerate(totals.items())]
+    bits = samples.sparkSession.createDataFrame(places, "lang string, total long, word int, bit long")
+    common = counts.join(F.broadcast(bits), "lang").where(F.col("n") * RARE_SHARE >= F.col("total"))
+    masks = common.groupBy("gram", "word").agg(F.bit_or("bit").alias("mask"))
 
     def to_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             at = slots(b["gram"].to_numpy())
-            yield pd.DataFrame({"slot": at.ravel(), "mask": np.tile(b["bit"].to_numpy(), PROBES)})
+            yield pd.DataFrame({"slot": at.ravel(), "word": np.tile(b["word"].to_numpy(), PROBES), "mask": np.tile(b["mask"].to_numpy(), PROBES)})
 
-    placed = masks.select("gram", "o.bit").mapInPandas(to_slots, "slot long, mask long").groupBy("slot").agg(F.bit_or("mask").alias("mask"))
+    placed = masks.mapInPandas(to_slots, "slot long, word int, mask long").groupBy("slot", "word").agg(F.bit_or("mask").alias("mask"))
     used = placed.toPandas()
-    table = np.zeros(SLOTS, dtype=np.int64)
-    table[used["slot"].to_numpy()] = used["mask"].to_numpy()
+    table[used["slot"].to_numpy(), used["word"].to_numpy()] = used["mask"].to_numpy()
     return list(totals), table
 
 
@@ -117,12 +111,12 @@ def identify(docs: DataFrame, languages: list[str], table: np.ndarray) -> DataFr
     language first in the alphabet. Clashing columns of ``docs`` are replaced.
     """
     docs = docs.drop("lang_pred", "score", "known_share")
-    shared = docs.sparkSession.sparkContext.broadcast(table)  # of fixed size: 8 bytes for each slot
-    bits = np.arange(len(languages), dtype=np.int64)
-    false_positives = np.array([np.mean(table >> b & 1) ** PROBES for b in bits])
+    shared = docs.sparkSession.sparkContext.broadcast(table)  # 8 bytes for each slot and 63 languages
+    bits = [divmod(i, WORD_BITS) for i in range(len(languages))]
+    false_positives = np.array([np.mean(table[:, word] >> bit & 1) ** PROBES for word, bit in bits])
 
     def decide(text: str | None) -> tuple[str, float, float]:
-        if text is None or not LETTER.search(text):
+        if text is None or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, 0.0
         if not languages:
             return UNDETERMINED, 0.0, 1.0
@@ -130,7 +124,7 @@ def identify(docs: DataFrame, languages: list[str], table: np.ndarray) -> DataFr
         for piece in _pieces(text):
             at = slots(gram_ids(piece))
             masks = np.bitwise_and.reduce(shared.value[at])
-            votes += [np.count_nonzero(masks >> b & 1) for b in bits]
+            votes += [np.count_nonzero(masks[:, word] >> bit & 1) for word, bit in bits]
             n += len(masks)
         votes = np.maximum(0, (votes - n * false_positives) / (1 - false_positives))
         best = int(votes.argmax())

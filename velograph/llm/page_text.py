@@ -4,13 +4,15 @@ A wrapper is a regular expression without unions, written as a tree: each
 element holds child elements that occur once, optionally, or repeatedly, and
 text slots. It starts as one page's structure and is aligned with the next
 page again and again: elements that only one side has become optional, runs of
-the same element become a repeated group, and texts become slots. Wrappers of
-single batches are aligned with each other in the same way, so pages of one
-host are never gathered.
+the same element become a repeated group, and texts become slots. A slot
+remembers the texts that every page has there: menus and notices stay the same
+from page to page, articles don't. Wrappers of single batches are aligned with
+each other in the same way, so pages of one host are never gathered.
 
 The finished wrapper shows where a host keeps its article: in an element that
-says so, or else in the one with most repeated text blocks. Each page's text is
-then read from there.
+says so, or else in the one with most blocks whose text changes. Each page's
+text is then read from there. Where only the comparison of pages tells the
+article, texts that stay the same inside it are left out too.
 """
 
 from __future__ import annotations
@@ -19,7 +21,9 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import reduce
 from html import unescape
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -39,37 +43,61 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 # An open element of these closes when one of the same group begins.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 BOILERPLATE_TAGS = set("head nav header footer aside form button select menu dialog".split())
+# Words in class names, ids and roles that tell an element isn't part of the article.
 BOILERPLATE_NAME = re.compile(
-    r"(^|[^a-z])(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|comment-list|cookies?|consent|disqus|footer|header|menu|nav|navbar|navigation"
-    r"|newsletter|notices?|notification|popup|modal|promo|promoted|related|replies|responses|share|sharing|sidebar|social|sponsor(ed)?|subscribe|widget)([^a-z]|$)",
+    r"(^|[^a-z])(ads?|adverts?|advertisement|breadcrumbs?|comments?|cookies?|consent|disqus|footer|nav|navbar|navigation"
+    r"|newsletter|popup|modal|promoted|related|share|sharing|sidebar|sponsor(ed)?|subscribe)([^a-z]|$)",
     re.IGNORECASE,
 )
+# These tell it only as whole names: a press notice or a banner story is an article's own.
+BOILERPLATE_WHOLE = set("banner header menu notice notices notification promo replies responses social widget".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+BLOCKS = HEADINGS | {"p", "blockquote", "pre", "li", "#text"}
+# Texts that stay the same are taken for the host's own from this many different pages.
+MIN_PAGES = 3
 ARTICLE_NAME = re.compile(r"(^|[^a-z])(article|content|entry|main|post|story)([^a-z]|$)", re.IGNORECASE)
 TEXT = "#text"
 
 
 class Element:
-    """An element of a page or wrapper: its key (tag and names), children, and how often it occurs."""
+    """An element of a page or wrapper: its key (tag and names), children, and how often it occurs.
 
-    __slots__ = ("key", "children", "optional", "repeated")
+    A text slot also has the checksums of the texts that all pages have there,
+    and the number of pages.
+    """
+
+    __slots__ = ("key", "children", "optional", "repeated", "texts", "pages")
 
-    def __init__(self, key: str, children=None, optional: bool = False, repeated: bool = False):
+    def __init__(self, key: str, children=None, optional: bool = False, repeated: bool = False, texts=frozenset(), pages: int = 1):
         self.key, self.children, self.optional, self.repeated = key, children or [], optional, repeated
+        self.texts, self.pages = texts, pages
 
     @property
     def tag(self) -> str:
         return self.key.split(" ", 1)[0]
 
     def boilerplate(self) -> bool:
-        return self.tag in BOILERPLATE_TAGS or (self.tag not in ("html", "body", "article", "main") and bool(BOILERPLATE_NAME.search(self.key[len(self.tag) :])))
+        if self.tag in BOILERPLATE_TAGS:
+            return True
+        names = self.key[len(self.tag) :].lower()
+        return self.tag not in ("html", "body", "article", "main") and bool(BOILERPLATE_NAME.search(names) or BOILERPLATE_WHOLE & set(names.split()))
+
+    def varies(self) -> bool:
+        """Whether it holds text directly that isn't the same on all pages."""
+        slots = [self] if self.key == TEXT else [c for c in self.children if c.key == TEXT]
+        return any(not s.texts or s.pages < MIN_PAGES for s in slots)
 
     def packed(self) -> list:
-        return [self.key, int(self.optional), int(self.repeated), [c.packed() for c in self.children]]
+        return [self.key, int(self.optional), int(self.repeated), [c.packed() for c in self.children], sorted(self.texts), self.pages]
 
     @staticmethod
     def unpacked(packed: list) -> Element:
-        key, optional, repeated, children = packed
-        return Element(key, [Element.unpacked(c) for c in children], bool(optional), bool(repeated))
+        key, optional, repeated, children, texts, pages = packed
+        return Element(key, [Element.unpacked(c) for c in children], bool(optional), bool(repeated), frozenset(texts), pages)
+
+
+def checksum(text: str) -> int:
+    return crc32(text.encode("utf-8", "replace"))
 
 
 def parse(html: str) -> tuple[Element, list[str]]:
@@ -81,7 +109,7 @@ def parse(html: str) -> tuple[Element, list[str]]:
         text = " ".join("".join(run).split())
         run.clear()
         if text:
-            open_elements[-1].children.append(Element(TEXT))
+            open_elements[-1].children.append(Element(TEXT, texts=frozenset([checksum(text)])))
             texts.append(text)
 
     for m in TOKEN.finditer(html):
@@ -113,17 +141,22 @@ def parse(html: str) -> tuple[Element, list[str]]:
     return root, texts
 
 
-def align(a: list[Element], b: list[Element]) -> list[Element]:
+def merged(x: Element, y: Element, one_page: bool) -> Element:
+    """Two elements of one key as one. Slots of one page hold the texts of both; of different pages, those that both have."""
+    texts, pages = (x.texts | y.texts, max(x.pages, y.pages)) if one_page else (x.texts & y.texts, x.pages + y.pages)
+    return Element(x.key, align(x.children, y.children, one_page), x.optional or y.optional, x.repeated or y.repeated, texts, pages)
+
+
+def align(a: list[Element], b: list[Element], one_page: bool = False) -> list[Element]:
     """One expression for two sequences of children: common ones merged, the others optional, neighbours repeated."""
     a, b = fold(a), fold(b)
-    merged = []
+    both = []
     for how, a1, a2, b1, b2 in SequenceMatcher(None, [x.key for x in a], [x.key for x in b], autojunk=False).get_opcodes():
         if how == "equal":
-            for x, y in zip(a[a1:a2], b[b1:b2]):
-                merged.append(Element(x.key, align(x.children, y.children), x.optional or y.optional, x.repeated or y.repeated))
+            both += [merged(x, y, one_page) for x, y in zip(a[a1:a2], b[b1:b2])]
         else:
-            merged += [Element(x.key, x.children, True, x.repeated) for x in a[a1:a2] + b[b1:b2]]
-    return fold(merged)
+            both += [Element(x.key, x.children, True, x.repeated, x.texts, x.pages) for x in a[a1:a2] + b[b1:b2]]
+    return fold(both)
 
 
 def fold(children: list[Element]) -> list[Element]:
@@ -131,61 +164,69 @@ def fold(children: list[Element]) -> list[Element]:
     folded: list[Element] = []
     for child in children:
         if folded and folded[-1].key == child.key:
-            last = folded[-1]
-            folded[-1] = Element(child.key, align(last.children, child.children), last.optional and child.optional, True)
+            last = folded.pop()
+            optional = last.optional and child.optional
+            child = merged(last, child, True)
+            child.optional, child.repeated = optional, True
+            folded.append(child)
         else:
-            folded.append(Element(child.key, fold(child.children), child.optional, child.repeated))
+            folded.append(Element(child.key, fold(child.children), child.optional, child.repeated, child.texts, child.pages))
     return folded
 
 
 def merge_wrappers(wrappers: list[str]) -> str:
-    merged = None
-    for packed in sorted(set(wrappers)):
-        root = Element.unpacked(json.loads(packed))
-        merged = root if merged is None else Element(root.key, align(merged.children, root.children))
-    return json.dumps(merged.packed())
+    roots = (Element.unpacked(json.loads(packed)) for packed in sorted(set(wrappers)))
+    return json.dumps(reduce(lambda a, b: merged(a, b, False), roots).packed())
 
 
-def article_keys(wrapper: Element) -> set[str]:
-    """Keys of the elements that hold the article; empty if the whole body does."""
-    found, blocks = {"tag": set(), "name": set()}, {}
+def article_place(wrapper: Element) -> tuple[set[str], set[int]]:
+    """Keys of the elements that hold the article (none if the whole body does), and checksums of texts there that aren't its own."""
+    tagged, named, blocks = set(), set(), {}
 
     def walk(e: Element) -> None:
         if e.boilerplate():
             return
-        names = e.key[len(e.tag) :]
         if e.tag in ("article", "main"):
-            found["tag"].add(e.key)
-        elif e.tag != "body" and ARTICLE_NAME.search(names):
-            found["name"].add(e.key)
-        held = sum(1 + c.repeated for c in e.children if c.tag in ("p", "h1", "h2", "h3", "blockquote", "pre", TEXT) and not c.boilerplate())
+            tagged.add(e.key)
+        elif e.tag != "body" and ARTICLE_NAME.search(e.key[len(e.tag) :]):
+            named.add(e.key)
+        held = sum(1 + c.repeated for c in e.children if c.tag in BLOCKS and c.varies() and not c.boilerplate())
         if e.tag not in ("html", "body") and held > 1:
             blocks[e.key] = max(held, blocks.get(e.key, 0))
         for c in e.children:
             walk(c)
 
     walk(wrapper)
-    return found["tag"] or found["name"] or ({max(sorted(blocks), key=blocks.get)} if blocks else set())
+    if tagged or named:
+        return tagged or named, set()
+    return {max(sorted(blocks), key=blocks.get)} if blocks else set(), constant_texts(wrapper)
+
+
+def constant_texts(e: Element) -> set[int]:
+    own = set(e.texts) if e.key == TEXT and e.pages >= MIN_PAGES else set()
+    return own.union(*map(constant_texts, e.children))
 
 
-def read_page(html: str, articles: set[str]) -> str:
+def read_page(html: str, articles: set[str], constant: set[int] = frozenset()) -> str:
     """Text blocks inside the article elements, one to a line; of the whole page if it has none of them."""
     root, texts = parse(html)
 
     def blocks(inside_only: bool) -> list[str]:
         kept, at = [], iter(texts)
 
-        def walk(e: Element, inside: bool, dropped: bool) -> None:
-            inside, dropped = inside or e.key in articles, dropped or e.boilerplate()
+        def walk(e: Element, inside: bool, dropped: bool, header: bool) -> None:
+            # An article's own header holds its title.
+            header = header or (inside and e.tag == "header")
+            inside, dropped = inside or e.key in articles, dropped or (e.boilerplate() and e.tag != "header") or (e.tag == "header" and not inside)
             for c in e.children:
                 if c.key == TEXT:
                     text = next(at)
-                    if not dropped and (inside or not inside_only):
+                    if not dropped and (inside or not inside_only) and (not header or e.tag in HEADINGS) and not c.texts <= constant:
                         kept.append(text)
                 else:
-                    walk(c, inside, dropped)
+                    walk(c, inside, dropped, header)
 
-        walk(root, False, False)
+        walk(root, False, False, False)
         return kept
 
     return "\n".join(blocks(True) or blocks(False))
@@ -229,12 +270,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
     wrapper are replaced.
     """
     pages = pages.drop("text", "host", "wrapper")
-    wrappers = broadcast_if_small(saved(infer_wrappers(pages), "page-wrappers"), row_bytes=16 << 10)
+    wrappers = broadcast_if_small(saved(infer_wrappers(pages), "page-wrappers"), row_bytes=F.octet_length("wrapper") + 64)
 
     @F.pandas_udf("string")
     def read(html: pd.Series, wrapper: pd.Series) -> pd.Series:
-        articles = {w: article_keys(Element.unpacked(json.loads(w))) for w in wrapper.dropna().unique()}
-        return pd.Series([read_page(h, articles.get(w, set())) if h else "" for h, w in zip(html, wrapper)], dtype=object)
+        places = {w: article_place(Element.unpacked(json.loads(w))) for w in wrapper.dropna().unique()}
+        return pd.Series([read_page(h, *places.get(w, (set(),))) if h else "" for h, w in zip(html, wrapper)], dtype=object)
 
     placed = pages.withColumn("host", host_of(F.col("url"))).join(wrappers, "host", "left")
     return placed.withColumn("text", read("html", "wrapper")).select(*pages.columns, "text")
