@@ -76,6 +76,13 @@ def test_benchmark_windows_in_greek_capitals(spark, docs_of):
     assert {r["doc_id"]: r["n_hit"] for r in found.collect()} == {1: 6, 2: 0}
 
 
+def test_benchmark_windows_in_documents_with_text_ids(spark):
+    item = prose(7, 12)
+    docs = spark.createDataFrame([("doc-a", f"so {item}"), ("doc-b", "none"), (None, item)], "doc_id string, text string")
+    found = decontamination.contamination(docs, spark.createDataFrame([("i", item)], "item_id string, text string"))
+    assert {r["doc_id"]: r["n_hit"] for r in found.collect()} == {"doc-a": 12, "doc-b": 0, None: 12}
+
+
 def test_no_benchmark_items(spark, docs_of):
     found = decontamination.contamination(docs_of([(1, "some words")]), spark.createDataFrame([], "item_id string, text string"))
     assert [(r["n_words"], r["contaminated"]) for r in found.collect()] == [(2, False)]

@@ -65,7 +65,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
     vocabulary = broadcast_if_small(saved(in_windows.select("shingle").distinct(), "benchmark-shingles"), row_bytes=64)
 
     # A document is found again by its id and text, so equal rows share their candidates.
-    keyed = docs.withColumns({"text_key": F.xxhash64("text"), "id_key": F.coalesce(F.col("doc_id"), F.lit(-1))})
+    no_id = F.lit("-1").cast(docs.schema["doc_id"].dataType)
+    keyed = docs.withColumns({"text_key": F.xxhash64("text"), "id_key": F.coalesce("doc_id", no_id)})
     words = split_words(folded(F.col("text")), NOT_WORD)
     shingles = (
         keyed.select("id_key", "text_key", words.alias("words"))
@@ -86,8 +87,9 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
     )
     start = F.col("pos") % F.greatest(F.col("n_words"), F.lit(1)) - F.col("offset")
     prefixes = saved(rarest.join(windows.drop("length"), "window_id"), "window-prefixes")
+    row_bytes = 64 + sum(F.octet_length(F.array_join(c, "")) + 16 * F.size(c) for c in ("words", "item_ids"))
     candidates = (
-        shared.join(broadcast_if_small(prefixes, row_bytes=1024), "shingle")
+        shared.join(broadcast_if_small(prefixes, row_bytes), "shingle")
         .withColumn("start", start)
         .where((F.col("start") >= 0) & (F.col("start") + F.col("length") <= F.col("n_words")))
         .groupBy("id_key", "text_key")
