@@ -49,9 +49,9 @@ def test_strict_instants(spark, text, ok):
 def test_quoted_fields_and_trailing_empties(spark):
     from velograph.functions.text import csv_fields
 
-    df = spark.createDataFrame([('a,"b, c",d,,\r',), ("",), ("x,,y",)], "line string")
+    df = spark.createDataFrame([('a,"b, c",d,,\r',), ("",), ("x,,y",), (",b,,c",)], "line string")
     got = [r.f for r in df.select(csv_fields("line").alias("f")).collect()]
-    assert got == [["a", "b, c", "d"], [], ["x", "", "y"]]
+    assert got == [["a", "b, c", "d"], [], ["x", "", "y"], ["", "b", "", "c"]]
 
 
 @pytest.fixture(scope="module")
