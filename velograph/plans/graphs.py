@@ -14,6 +14,7 @@ from velograph.operators import trips as T
 from velograph.operators.cores import core_numbers
 from velograph.operators.paths import distance_pairs
 from velograph.operators.ranking import pagerank
+from velograph.operators.reach import reach_counts
 from velograph.operators.triangles import triangle_counts
 from velograph.plans.common import TRIPS_CTE_SQL, TRIPS_RECURSIVE_CTE_SQL, busiest_origin_frame, load_trips
 from velograph.plans.followers import FOLLOWER_LINES_SQL, load_follow_edges, load_users
@@ -95,6 +96,12 @@ def _follower_ids(spark, data_dir):
     return users.select("id").unionByName(G.endpoint_ids(edges)).distinct(), edges
 
 
+def follower_reach(spark: SparkSession, data_dir: str, passes: int = 3) -> DataFrame:
+    """About how many other users see a user's post when followers pass it on at most ``passes`` times: id, reach."""
+    ids, edges = _follower_ids(spark, data_dir)
+    return reach_counts(ids, edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")), passes)
+
+
 def longest_walk(spark: SparkSession, data_dir: str, rounds: int = 2) -> DataFrame:
     """Per user or endpoint: edges on the longest walk of at most ``rounds`` edges ending there."""
     ids, edges = _follower_ids(spark, data_dir)
