@@ -1,9 +1,10 @@
 """Document quality by nearest labelled neighbours in a latent semantic space.
 
-Texts are counted as shape n-grams: letters, capitals, digits, symbols and
-breaks in short runs, and words that repeat the one before. A truncated
-singular value decomposition of labelled texts turns the weighted counts into
-short vectors. Every document is compared with every labelled vector, one block
+The terms of a text are its words and its shapes: letters, capitals, digits,
+symbols and breaks in short runs, and words that repeat the one before. Words
+tell what a text is about, shapes tell noise whose words nobody has seen. A
+truncated singular value decomposition of labelled texts turns the weighted
+counts into short vectors. Every document is compared with every labelled vector, one block
 of documents at a time, and the nearest labels vote with their similarity.
 """
 
@@ -23,14 +24,17 @@ from velograph.sources.tables import read_table
 
 # At most this many labelled documents are compared with, the ones with the smallest id hashes.
 MAX_LABELLED = 2_000
-LATENT_SIZE = 32
+LATENT_SIZE = 64
 NEIGHBOURS = 25
 BLOCK_ROWS = 500
 GOOD_FROM = 0.3
 # Shapes of single bytes: space, line break, lower-case or non-ASCII letter, capital, digit, common marks, others by value.
 N_SHAPES = 16
 SHAPE_RUN = 3
-N_FEATURES = N_SHAPES**SHAPE_RUN + 2
+# Words are counted by this many of their hash's leading bits.
+WORD_BITS = 12
+N_WORDS = 1 << WORD_BITS
+N_FEATURES = N_WORDS + N_SHAPES**SHAPE_RUN + 2
 
 
 def _shape_table() -> bytes:
@@ -45,37 +49,39 @@ def _shape_table() -> bytes:
 SHAPES = _shape_table()
 
 
-def shape_counts(text: str | None) -> np.ndarray:
-    """How often each run of three shapes occurs, then the numbers of repeating and other words."""
+def term_counts(text: str | None) -> np.ndarray:
+    """How often each word and each run of three shapes occurs, then the numbers of repeating and other words."""
     data = (text or "").encode("utf-8", "replace")
-    counts = np.zeros(N_FEATURES)
+    counts = np.zeros(N_FEATURES, np.float32)
     for at in range(0, len(data), PIECE_BYTES):
         s = np.frombuffer(data[at : at + PIECE_BYTES + SHAPE_RUN - 1].translate(SHAPES), np.uint8).astype(np.int64)
         if len(s) >= SHAPE_RUN:
             runs = (s[:-2] * N_SHAPES + s[1:-1]) * N_SHAPES + s[2:]
-            counts[:-2] += np.bincount(runs, minlength=N_FEATURES - 2)
+            counts[N_WORDS:-2] += np.bincount(runs, minlength=N_SHAPES**SHAPE_RUN)
     words = word_hashes(text)
+    counts[:N_WORDS] = np.bincount((words >> np.uint64(64 - WORD_BITS)).astype(np.int64), minlength=N_WORDS)
     repeats = np.count_nonzero(words[1:] == words[:-1]) if len(words) else 0
     counts[-2:] = repeats, len(words) - repeats
     return counts
 
 
-def _weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """Relative frequencies on a root scale, weighted by rarity; word repetition weighs as much as all shapes."""
-    share = np.empty_like(counts)
-    share[:, :-2] = np.sqrt(counts[:, :-2] / np.maximum(1, counts[:, :-2].sum(axis=1, keepdims=True)))
-    share[:, -2:] = np.sqrt(counts[:, -2:] / np.maximum(1, counts[:, -2:].sum(axis=1, keepdims=True)))
-    return share * idf
-
-
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(1e-12, np.linalg.norm(vectors, axis=1, keepdims=True))
 
 
+def _weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Relative frequencies on a root scale, weighted by rarity; words weigh as much as shapes with repetition."""
+    share = np.empty_like(counts)
+    for kind in (slice(N_WORDS), slice(N_WORDS, -2), slice(-2, None)):
+        share[:, kind] = np.sqrt(counts[:, kind] / np.maximum(1, counts[:, kind].sum(axis=1, keepdims=True)))
+    share *= idf
+    return np.hstack([_unit(share[:, :N_WORDS]), _unit(share[:, N_WORDS:])])
+
+
 def _count_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For mapInPandas: quality, text -> quality, used features and their counts."""
     for batch in batches:
-        rows = [shape_counts(t) for t in batch["text"]]
+        rows = [term_counts(t) for t in batch["text"]]
         used = [np.flatnonzero(r) for r in rows]
         yield pd.DataFrame({"quality": batch["quality"].to_numpy(), "features": used, "counts": [r[u] for r, u in zip(rows, used)]})
 
@@ -93,15 +99,15 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
     sample = texts.select("quality", "text").mapInPandas(_count_texts, "quality int, features array<long>, counts array<double>").toPandas()
     if sample.empty:
         return {}
-    counts = np.zeros((len(sample), N_FEATURES))
+    counts = np.zeros((len(sample), N_FEATURES), np.float32)
     for row, features, n in zip(counts, sample["features"], sample["counts"]):
         row[features] = n
-    used = counts.any(axis=0)
-    idf = np.log1p(len(sample) / (1 + np.count_nonzero(counts, axis=0)))
+    idf = np.log1p(len(sample) / (1 + np.count_nonzero(counts, axis=0))).astype(np.float32)
     weighted = _weighted(counts, idf)
-    _, _, directions = np.linalg.svd(weighted[:, used], full_matrices=False)
-    axes = np.zeros((N_FEATURES, min(LATENT_SIZE, len(directions))))
-    axes[used] = directions[:LATENT_SIZE].T
+    # The products of all texts with each other give the same axes as the far wider table of terms.
+    strength, mix = np.linalg.eigh((weighted @ weighted.T).astype(np.float64))
+    kept = np.flatnonzero(strength > 1e-6 * strength[-1])[-LATENT_SIZE:]
+    axes = (weighted.T @ (mix[:, kept] / np.sqrt(strength[kept]))).astype(np.float32)
     return {"idf": idf, "axes": axes, "vectors": _unit(weighted @ axes), "labels": sample["quality"].to_numpy(dtype=float)}
 
 
@@ -129,7 +135,7 @@ def score_quality(docs: DataFrame, model: dict) -> DataFrame:
         if not shared.value:
             return pd.Series(0.5, index=texts.index)
         blocks = [texts.iloc[i : i + BLOCK_ROWS] for i in range(0, len(texts), BLOCK_ROWS)]
-        return pd.Series(np.concatenate([vote(np.array([shape_counts(t) for t in b]), shared.value) for b in blocks] or [np.empty(0)]))
+        return pd.Series(np.concatenate([vote(np.array([term_counts(t) for t in b]), shared.value) for b in blocks] or [np.empty(0)]))
 
     return docs.withColumn("score", score("text")).withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
 
