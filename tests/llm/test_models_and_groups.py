@@ -105,6 +105,19 @@ def test_quality_without_labels(spark, docs_of):
     assert [r["score"] for r in quality_votes.score_quality(docs, model).collect()] == [0.5, 0.5]
 
 
+def test_quality_of_odd_texts(spark, docs_of):
+    """Empty texts among the labelled ones, labels that contradict each other, one very long text, equal texts, no documents."""
+    good, bad = "A calm river runs past the old mill. ", "BUY!! NOW!! "
+    texts = [good * 3, bad * 9, None, "", good * 40_000, good * 3, bad * 9]
+    docs = docs_of(list(enumerate(texts)))
+    labels = spark.createDataFrame([(0, 1), (1, 0), (1, 1), (2, 0), (3, 0), (None, 1), (5, None)], "doc_id long, quality int")
+    model = quality_votes.learn_quality(docs, labels)
+    score = {r["doc_id"]: r["score"] for r in quality_votes.score_quality(docs, model).collect()}
+    assert all(0 <= s <= 1 for s in score.values()) and score[0] == score[5] and score[1] == score[6]
+    assert score[4] > 0.5 > score[1] and score[2] == score[3] < 0.5
+    assert quality_votes.score_quality(docs.limit(0), model).count() == 0
+
+
 def test_wrapper_resolves_mismatches():
     first = page_text.Element("html", page_text.fold(page_text.parse("<ul><li>a<li>b</ul><p>c</p>")[0].children))
     second = page_text.Element("html", page_text.fold(page_text.parse("<ul><li>a</ul><table><tr><td>x</table><p>c</p>")[0].children))

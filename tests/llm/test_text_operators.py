@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -95,6 +96,33 @@ def test_text_measures(docs_of):
     assert (found[3]["n_symbols"], found[3]["word_chars"]) == (3, 4)
 
 
+def plain_measures(text):
+    """n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words, counted one by one."""
+    text = text or ""
+    words = [w for w in re.split(r"[\x20\x09-\x0D]+", text) if w]
+    windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+    inside = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
+    lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    return [len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(inside)]
+
+
+def test_text_measures_equal_counting_one_by_one(docs_of):
+    """Few words and many breaks, so that lines and windows repeat; repeated rows, and one very long text."""
+    draw = random.Random(3)
+    texts = ["".join(draw.choices(["a", "b", "é", "#", "\U0001f6b2", " ", " ", " ", "\n", "\t", "\u00a0", "\r\n"], k=draw.randrange(80))) for _ in range(60)]
+    texts += [None, "", " ", texts[0], " ".join(f"w{i}" for i in range(3000)) + " w1 w2 w3"]
+    found = rows(quality_rules.text_measures(docs_of(list(enumerate(texts)))), "doc_id")
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    assert {i: [found[i][c] for c in names] for i in found} == {i: plain_measures(t) for i, t in enumerate(texts)}
+
+
+def test_copies_of_a_good_document_are_one_piece_of_evidence(spark, docs_of):
+    measures = quality_rules.text_measures(docs_of([(i, prose(1, 80)) for i in range(3000)]))
+    labels = spark.createDataFrame([(i, 1) for i in range(3000)], "doc_id long, quality int")
+    assert set(quality_rules.choose_cutoffs(measures, labels).values()) == {1.0}
+    assert quality_rules.choose_cutoffs(measures.limit(0), labels) == {}
+
+
 def test_exact_binomial_bound():
     # Without any rejection, n good documents show a rate below r with error (1 - r)^n.
     assert quality_rules.allowed_rejections(100, 0.01, 0.05) == -1

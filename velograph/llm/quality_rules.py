@@ -47,7 +47,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
     """Counts and shares of each document's text: one row per row of ``docs``, with its doc_id.
 
     n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-    the shares named in SHARES (0 to 1) and stratum. A null text has no words.
+    the shares named in SHARES (0 to 1), stratum and text_hash. A null text has no words.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     parts = docs.select("doc_id", text.alias("text"), split_words(text, SPACE).alias("words"))
@@ -58,7 +58,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         "doc_id", "text", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.slice(triples, F.lit(1), F.greatest(F.size("words") - 2, F.lit(0))).alias("windows"),
-        lines.alias("lines"),
+        lines.alias("lines"), F.xxhash64("text").alias("text_hash"),
     )
     long = lambda c: c.cast("long")
     placed = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.cast("long").alias("start"))))
@@ -69,7 +69,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         long(F.size("lines")).alias("n_lines"),
         long(F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         # Most texts repeat no window; only the others need sorting.
-        F.when(F.size(F.array_distinct("windows")) < F.size("windows"), placed).alias("placed"),
+        F.when(F.size(F.array_distinct("windows")) < F.size("windows"), placed).alias("placed"), "text_hash",
     ).withColumn("n_repeat_words", F.coalesce(_repeated_words(F.col("placed")), F.lit(0)).cast("long"))
     share = lambda part, whole: F.least(F.lit(1.0), F.coalesce(F.try_divide(part, whole), F.lit(0.0)))
     return counts.select(
@@ -80,7 +80,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         share(F.col("n_repeat_words"), F.col("n_words")).alias("repeat_share"),
         share(F.col("n_capitals"), F.col("word_chars")).alias("capital_share"),
         share(F.col("word_chars"), 32 * F.col("n_words")).alias("long_word_share"),
-        F.when(F.col("n_words") <= SHORT_TEXT_WORDS, "short").otherwise("long").alias("stratum"),
+        F.when(F.col("n_words") <= SHORT_TEXT_WORDS, "short").otherwise("long").alias("stratum"), "text_hash",
     )
 
 
@@ -105,13 +105,13 @@ def choose_cutoffs(
 ) -> dict[tuple[str, str], float]:
     """Cutoffs by (stratum, share) from documents that ``labels`` (doc_id, quality) marks as good.
 
-    A document labelled both ways doesn't count as good. Only counts by
-    stratum, share and step reach the driver, a number that the data don't change.
+    A document labelled both ways doesn't count as good. Documents with the
+    same text count once: copies are no further evidence. Only counts by stratum, share and step reach the driver, a number that the data don't change.
     """
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
     steps = F.array(*[F.struct(F.lit(s).alias("share"), F.ceil(F.col(s) * STEPS).cast("int").alias("step")) for s in SHARES])
     counted = (
-        measures.where("not base_failed").join(good, "doc_id").select("stratum", F.inline(steps))
+        measures.where("not base_failed").join(good, "doc_id").select("text_hash", "stratum", *SHARES).distinct().select("stratum", F.inline(steps))
         .groupBy("stratum", "share", "step").count().collect()
     )
     strata = sorted({r["stratum"] for r in counted})
