@@ -223,3 +223,18 @@ def test_component_plans_stay_small_over_many_rounds(spark, monkeypatch):
     assert {r["component"] for r in found.collect()} == {0}
     assert len(sizes) >= 6 and max(sizes) < 20_000
     assert len(found._jdf.queryExecution().optimizedPlan().toString()) < 20_000
+
+
+@pytest.mark.parametrize("note", ["", "x" * 200_000])
+def test_vertex_program_with_messages_both_ways(spark, note):
+    """The smallest id spreads against and along the edges, whether or not the edges are small enough to broadcast."""
+    rows = [(2, 1), (2, 3), (4, 3), (6, 5), (5, 6), (7, 7)] + [(8, 9)] * 60
+    edges = spark.createDataFrame(rows, "src long, dst long").withColumn("note", F.lit(note))
+    kept = P.sized_for_join(LoopFrames(spark), "edges", edges)
+    assert ("broadcast" in kept._jdf.queryExecution().logical().toString()) == (note == "")
+    smaller = lambda sender, receiver: F.when(F.col(f"{sender}_low") < F.col(f"{receiver}_low"), F.col(f"{sender}_low"))
+    found = PG.vertex_program(
+        spark.range(1, 11), edges, initial={"low": F.col("id")}, merge=F.min, update=lambda: {"low": F.least("low", "msg")},
+        to_dst=smaller("src", "dst"), to_src=smaller("dst", "src"),
+    )
+    assert {r["id"]: r["low"] for r in found.collect()} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 6: 5, 7: 7, 8: 8, 9: 8, 10: 10}

@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velograph.operators.paths import sized_for_join
 from velograph.session import LoopFrames, broadcast_row_limit
 
 
@@ -57,9 +58,7 @@ def vertex_program(
     spark = vertices.sparkSession
     fields = list(initial)
     loop = LoopFrames(spark, every=1)
-    e = loop.keep("edges", edges, force_checkpoint=True)
-    if loop.last_count <= broadcast_row_limit(spark):
-        e = F.broadcast(e)
+    e = sized_for_join(loop, "edges", edges)
     state = loop.keep("state", vertices.select("id", *[c.alias(n) for n, c in initial.items()], F.lit(True).alias("_active")))
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
