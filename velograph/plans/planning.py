@@ -17,6 +17,8 @@ from velograph.sources.tables import rides
 LAST_SEEN = "2024-04-15"
 # Unlocking, docking and crossings take about as long as riding half a kilometre.
 OVERHEAD_KM = 0.5
+# Half doublings of the length, from the overhead alone to half around the earth.
+SHORTEST_BAND, LONGEST_BAND = -2, 29
 # The pace assumed where no ride of any length is known: 12 km/h.
 SECONDS_PER_KM = 300.0
 # A pair's own rides count as much as the pace of its distance once there are this many.
@@ -80,29 +82,34 @@ def expected_ride_times(spark: SparkSession, data_dir: str) -> DataFrame:
     checking. The pace is the median among rides of about the same distance,
     and gives way to the median of the pair's own rides the more there are.
     There is a row for every two stations, which is what a planner looks up:
-    their number depends on the stations, not on the rides.
+    their number depends on the stations, not on the rides. Stations are few
+    beside these pairs, so they are sent to every task, and the pairs are made
+    in as many tasks as there are to share them.
     """
+    checkpoint_root(spark)
     trips = load_trips(spark, data_dir, T.EDGE_COLUMNS + T.OBSERVATION_COLUMNS)
     edges = T.graph_edges(trips)
     middle = lambda c: F.percentile_approx(c, 0.5, 10000).alias(c)
     places = T.station_observations(trips).where(T.is_station("id")).groupBy("id").agg(middle("lat"), middle("lng"))
-    places = places.join(T.edge_endpoints(edges), "id", "left_semi")
+    places = places.join(T.edge_endpoints(edges), "id", "left_semi").checkpoint()
     known = T.with_duration(edges).where("src <> dst and not endswith(ride_id, '0') and duration_s > 0 and duration_s <= 86400").select("src", "dst", "duration_s")
 
     place = lambda end: places.select(F.col("id").alias(end), F.col("lat").alias(f"{end}_lat"), F.col("lng").alias(f"{end}_lng"))
     length = F.coalesce(haversine_km("src_lat", "src_lng", "dst_lat", "dst_lng"), F.lit(0.0)) + OVERHEAD_KM
-    pairs = place("src").join(place("dst"), F.col("src") != F.col("dst")).select("src", "dst", length.alias("km"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = place("src").repartition(tasks, "src").join(F.broadcast(place("dst")), F.col("src") != F.col("dst")).select("src", "dst", length.alias("km"))
     band = F.round(2 * F.log2("km")).cast("int").alias("band")
     own = known.groupBy("src", "dst").agg(middle("duration_s"), F.count(F.lit(1)).alias("n"))
-    paces = known.join(place("src"), "src").join(place("dst"), "dst").select((F.col("duration_s") / length).alias("pace"), length.alias("km")).groupBy(band).agg(middle("pace"))
+    paces = known.join(F.broadcast(place("src")), "src").join(F.broadcast(place("dst")), "dst").select((F.col("duration_s") / length).alias("pace"), length.alias("km")).groupBy(band).agg(middle("pace"))
     # Distances that nobody has ridden take the pace of the next shorter ones, or of the shortest.
     by_band = Window.orderBy("band")
-    bands = paces.select("pace", F.when(F.row_number().over(by_band) > 1, F.col("band")).alias("from"), F.lead("band").over(by_band).alias("until"))
-    fits = (F.col("from").isNull() | (F.col("band") >= F.col("from"))) & (F.col("until").isNull() | (F.col("band") < F.col("until")))
+    first = F.when(F.row_number().over(by_band) > 1, F.col("band")).otherwise(SHORTEST_BAND)
+    last = F.coalesce(F.lead("band").over(by_band) - 1, F.lit(LONGEST_BAND))
+    bands = paces.select("pace", F.sequence(first, last).alias("bands")).select("pace", F.explode("bands").alias("band"))
     guess = F.coalesce("pace", F.lit(SECONDS_PER_KM)) * F.col("km")
     rides_known = F.coalesce("n", F.lit(0))
     expected = (rides_known * F.coalesce("duration_s", F.lit(0.0)) + PAIR_RIDES * guess) / (rides_known + PAIR_RIDES)
-    return pairs.withColumn("band", band).join(F.broadcast(bands), fits, "left").join(own, ["src", "dst"], "left").select("src", "dst", expected.alias("expected_s"))
+    return pairs.withColumn("band", band).join(F.broadcast(bands), "band", "left").join(own, ["src", "dst"], "left").select("src", "dst", expected.alias("expected_s"))
 
 
 # Reference SQL (DuckDB): a running total over all instants and midnights.
