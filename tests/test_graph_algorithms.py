@@ -238,3 +238,12 @@ def test_vertex_program_with_messages_both_ways(spark, note):
         to_dst=smaller("src", "dst"), to_src=smaller("dst", "src"),
     )
     assert {r["id"]: r["low"] for r in found.collect()} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 6: 5, 7: 7, 8: 8, 9: 8, 10: 10}
+
+
+def test_many_sources_stay_where_they_are(spark):
+    """A made-up ring of 30; a source's distances are in one partition, so no round moves them."""
+    pairs = spark.range(30).selectExpr("id as src", "(id + 1) % 30 as dst", "1d as w")
+    state = P.relax(pairs, spark.range(30).selectExpr("id as source", "id"), with_hops=True, many_sources=True)
+    rows = state.withColumn("part", F.spark_partition_id()).collect()
+    assert {(r["source"], r["id"], r["hops"]) for r in rows} == {(s, (s + h) % 30, h) for s in range(30) for h in range(30)}
+    assert len({(r["source"], r["part"]) for r in rows}) == 30 and len({r["part"] for r in rows}) > 1

@@ -141,7 +141,8 @@ def closest_routes_report(spark: SparkSession, data_dir: str, source: str | None
 def multi_source_shortest_distances(spark: SparkSession, data_dir: str, sources: list[str] | None = None) -> DataFrame:
     """Least distances and hops from each source (default: every station) to every station it reaches.
 
-    All sources advance together in one loop keyed by (source, id).
+    All sources advance together in one loop keyed by (source, id). Stations go
+    by number in it, which keeps the many pairs small.
     """
     g = _StationGraph(spark, data_dir)
     try:
@@ -150,10 +151,15 @@ def multi_source_shortest_distances(spark: SparkSession, data_dir: str, sources:
         else:
             wanted = spark.createDataFrame([(s,) for s in sources], "id string")
             seeds = g.vertices.join(wanted, "id", "left_semi").select(F.col("id").alias("source"), "id")
-        state = P.relax(P.distance_pairs(g.edges, g.vertices), seeds, with_hops=True)
+        numbers = F.broadcast(g.vertices.select("id", F.row_number().over(Window.orderBy("id")).alias("n")).persist())
+        numbered = lambda df, column: df.join(numbers.withColumnRenamed("id", column), column).drop(column).withColumnRenamed("n", column)
+        pairs = numbered(numbered(P.distance_pairs(g.edges, g.vertices), "src"), "dst")
+        seeds = numbered(seeds.select("source"), "source").select("source", F.col("source").alias("id"))
+        state = P.relax(pairs, seeds, with_hops=True, many_sources=True)
     finally:
         g.close()
-    return state.select("source", "id", F.col("dist").alias("distance_km"), F.col("hops").cast("int"))
+    named = lambda df, column: df.withColumnRenamed(column, "n").join(numbers.withColumnRenamed("id", column), "n").drop("n")
+    return named(named(state, "source"), "id").select("source", "id", F.col("dist").alias("distance_km"), F.col("hops").cast("int"))
 
 
 def shortest_ride_times(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
