@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -105,6 +106,20 @@ def test_quality_without_labels(spark, docs_of):
     assert [r["score"] for r in quality_votes.score_quality(docs, model).collect()] == [0.5, 0.5]
 
 
+def test_quality_is_not_learnt_in_the_driver(spark):
+    """400 texts have a table of terms of 13 MB, which must not be built where the program runs."""
+    docs = spark.range(400).selectExpr("id as doc_id", "concat('made-up text ', id, ' about ', id % 7) as text")
+    labels = spark.range(400).selectExpr("id as doc_id", "cast(id % 2 as int) as quality")
+    tracemalloc.start()
+    try:
+        model = quality_votes.learn_quality(docs, labels)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model["vectors"].shape[0] == 400
+    assert most < 10e6
+
+
 def test_quality_of_odd_texts(spark, docs_of):
     """Empty texts among the labelled ones, labels that contradict each other, one very long text, equal texts, no documents."""
     good, bad = "A calm river runs past the old mill. ", "BUY!! NOW!! "

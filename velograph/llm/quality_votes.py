@@ -86,19 +86,8 @@ def _count_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"quality": batch["quality"].to_numpy(), "features": used, "counts": [r[u] for r, u in zip(rows, used)]})
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> dict:
-    """A model from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality 0 or 1) marks.
-
-    Fitted on the driver from at most ``max_labelled`` labels, drawn by the
-    hash of their id. Null labels are skipped; of several labels for a document
-    the lowest counts.
-    """
-    known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").dropDuplicates(["doc_id"])
-    sample = texts.select("quality", "text").mapInPandas(_count_texts, "quality int, features array<long>, counts array<double>").toPandas()
-    if sample.empty:
-        return {}
+def _fit(sample: pd.DataFrame) -> pd.DataFrame:
+    """For applyInPandas: the counted texts -> one row with the model's arrays as bytes."""
     counts = np.zeros((len(sample), N_FEATURES), np.float32)
     for row, features, n in zip(counts, sample["features"], sample["counts"]):
         row[features] = n
@@ -108,7 +97,29 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
     strength, mix = np.linalg.eigh((weighted @ weighted.T).astype(np.float64))
     kept = np.flatnonzero(strength > 1e-6 * strength[-1])[-LATENT_SIZE:]
     axes = (weighted.T @ (mix[:, kept] / np.sqrt(strength[kept]))).astype(np.float32)
-    return {"idf": idf, "axes": axes, "vectors": _unit(weighted @ axes), "labels": sample["quality"].to_numpy(dtype=float)}
+    model = {"idf": idf, "axes": axes, "vectors": _unit(weighted @ axes), "labels": sample["quality"].to_numpy(dtype=float)}
+    return pd.DataFrame({name: [array.tobytes()] for name, array in model.items()})
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> dict:
+    """A model from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality 0 or 1) marks.
+
+    Fitted in one task from at most ``max_labelled`` labels, drawn by the hash
+    of their id; the driver gets only the finished model, a few megabytes. Null
+    labels are skipped; of several labels for a document the lowest counts.
+    """
+    known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").dropDuplicates(["doc_id"])
+    sample = texts.select("quality", "text").mapInPandas(_count_texts, "quality int, features array<long>, counts array<double>")
+    fitted = sample.groupBy().applyInPandas(_fit, "idf binary, axes binary, vectors binary, labels binary").first()
+    if fitted is None:
+        return {}
+    model = {name: np.frombuffer(fitted[name], np.float32) for name in ("idf", "axes", "vectors")}
+    model["labels"] = np.frombuffer(fitted["labels"], np.float64)
+    model["vectors"] = model["vectors"].reshape(len(model["labels"]), -1)
+    model["axes"] = model["axes"].reshape(-1, model["vectors"].shape[1])
+    return model
 
 
 def vote(counts: np.ndarray, model: dict) -> np.ndarray:
