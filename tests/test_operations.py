@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from comparison import normalise
 from velograph.functions.geo import haversine_km
 from velograph.operators import trips as T
+from velograph.operators import cores
 from velograph.operators.cores import core_numbers
 from velograph.operators.nearest import nearest_places
 from velograph.plans import operations as O
@@ -74,6 +75,22 @@ def test_core_numbers_equal_peeling(spark, seed):
     assert {r["id"]: r["core"] for r in found.collect()} == peeled(54, edges)
 
 
+def test_core_numbers_leave_links_in_place(spark):
+    """A path of 40, settled but for one end: one neighbour hears of it, and only what is told is dealt anew."""
+    pairs = spark.range(39).selectExpr("inline(array(struct(id as src, id + 1 as dst), struct(id + 1 as src, id as dst)))")
+    votes = spark.range(40).selectExpr("id", "if(id in (0, 39), 1L, 2L) as value", "if(id = 0, 2L, if(id = 39, 1L, 2L)) as before")
+    links = cores.placed_links(pairs, votes).persist()
+    links.count()
+    news = cores.told(links, votes.hint("merge"))
+    assert sorted(tuple(r) for r in news.collect()) == [(1, 1, 1), (1, 2, -1)]
+    plan = news._jdf.queryExecution().sparkPlan().toString()
+    executed = news._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    above_links = executed.split("InMemoryTableScan")[0]
+    assert "Exchange" not in above_links
+    links.unpersist()
+
+
 def test_core_numbers_without_edges(spark):
     assert [tuple(r) for r in core_numbers(spark.range(1), spark.createDataFrame([], "src long, dst long")).collect()] == [(0, 0)]
 
