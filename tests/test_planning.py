@@ -6,9 +6,11 @@ import statistics
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from velograph.functions import reach_sketches
 from velograph.operators import trips as T
 from velograph.operators.arrivals import earliest_arrivals
 from velograph.operators.merging import merged_zones, strongest_forest
@@ -153,3 +155,27 @@ def test_reach_counts_steps(spark):
     links = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (4, 1), (5, 5), (1, 2)], "src long, dst long")
     for steps, want in ((1, 1), (2, 2), (9, 3)):
         assert {r["id"]: r["reach"] for r in reach_counts(spark.range(1, 7), links, steps).collect()} == {1: want, 2: want, 3: want, 4: want, 5: 0, 6: 0}
+
+
+def test_reach_over_hubs(spark):
+    # Two hubs reach 3000 and 2000 vertices, 1000 of them both; 1 to 40 lead to both, 41 leads to 40, 42 to 41.
+    hubs = [(100, 10000 + i) for i in range(3000)] + [(101, 12000 + i) for i in range(2000)]
+    links = spark.createDataFrame(hubs + [(i, h) for i in range(1, 41) for h in (100, 101)] + [(41, 40), (42, 41)], "src long, dst long")
+    ids = links.select(F.explode(F.array("src", "dst")).alias("id"))
+    got = {r["id"]: r["reach"] for r in reach_counts(ids, links, 3).collect()}
+    want = {100: 3000, 101: 2000, 41: 4003, 42: 4} | {i: 4002 for i in range(1, 41)}
+    assert {i: n for i, n in got.items() if i < 10000} == {i: pytest.approx(n, rel=0.1) for i, n in want.items()}
+    assert all(n == 0 for i, n in got.items() if i >= 10000)
+
+
+def test_sketches_beyond_known_ones_are_short_and_lose_nothing():
+    hashes = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 200_000)
+    empty = np.zeros((1, reach_sketches.SLOTS), np.uint8)
+    most, few = reach_sketches.single(hashes[:199_900]), reach_sketches.single(hashes[199_900:])
+    known = np.vstack([empty, reach_sketches.all_ranks(reach_sketches.union(most, empty), empty)])
+    full = reach_sketches.union(most + few, empty)
+    short = reach_sketches.union([reach_sketches.reference(1), *few], known)
+    assert (reach_sketches.all_ranks(short, known) == reach_sketches.all_ranks(full, empty)).all()
+    assert len(short) < 100 < 1000 < len(full)
+    news = reach_sketches.beyond(reach_sketches.union(few, known), known[1], np.array([True, True]))
+    assert reach_sketches.union([reach_sketches.reference(1), news], known) == short
